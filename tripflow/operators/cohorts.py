@@ -99,3 +99,19 @@ def cohort_month_weekday(trips: DataFrame, as_of, weekday_mode: str = "aligned")
 def cohort_same_day(trips: DataFrame, as_of) -> DataFrame:
     """Trips of the same-day cohort; all columns unchanged."""
     return trips.where(same_day_flag(F.col("trip_start_timestamp"), tf.as_ntz(as_of)))
+
+
+def partition_predicate(year: Column, month: Column, as_of, weeks: int = DEFAULT_WEEKS) -> Column:
+    """Which (year, month) partitions any cohort of ``as_of`` can touch.
+
+    The recent window spans the months from its cutoff to ``as_of``; the
+    earlier-year cohorts need ``as_of``'s month in earlier years. On a table
+    partitioned by start year and month this prunes the listing to those
+    folders before any file is opened.
+    """
+    at = tf.as_ntz(as_of)
+    cut = tf.lookback_cutoff(at, weeks)
+    ym = year * 12 + month
+    recent_months = ym.between(F.year(cut) * 12 + F.month(cut), F.year(at) * 12 + F.month(at))
+    earlier = (month == F.month(at)) & (year < F.year(at))
+    return recent_months | earlier

@@ -81,17 +81,33 @@ def staged_null_counts(df: DataFrame, stages: list[tuple[str, Column, list[str]]
     return wide.select(F.inline(F.array(*rows)))
 
 
-def distinct_counts(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def _sketch_input(df: DataFrame, column: str) -> Column:
+    """A column in a type the HLL sketch accepts; -0.0 folds into 0.0."""
+    c = F.col(column)
+    t = df.schema[column].dataType
+    if isinstance(t, (T.StringType, T.LongType, T.IntegerType, T.BinaryType)):
+        return c
+    if isinstance(t, (T.DoubleType, T.FloatType)):
+        return (c + F.lit(0.0)).cast("string")
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """Per column: n_distinct, the number of distinct non-null values.
 
     Exact counts use Spark's distinct aggregation (partial distinct per task
-    before the shuffle); ``exact=False`` uses HyperLogLog++ sketches with
-    relative error ``rsd``, a single pass with constant memory per column.
+    before the shuffle). ``exact=False`` builds one HLL sketch per column
+    (2^lg_config_k buckets, about 0.8% standard error at 14) in a single pass
+    with constant memory; sketches are mergeable, so per-partition sketches
+    of a large history can be combined later.
     """
     if exact:
         aggs = [F.count_distinct(F.col(c)).alias(c) for c in df.columns]
     else:
-        aggs = [F.approx_count_distinct(F.col(c), rsd).alias(c) for c in df.columns]
+        aggs = [
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(c)
+            for c in df.columns
+        ]
     return _unpivot_one_row(df.agg(*aggs), df.columns, "n_distinct").withColumn(
         "n_distinct", F.col("n_distinct").cast("bigint")
     )

@@ -181,16 +181,26 @@ def spatial_join(
     lon: str = "pickup_longitude",
     lat: str = "pickup_latitude",
     cell_deg: float = DEFAULT_CELL_DEG,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of points to every zone that strictly contains them.
+    """Join points to every zone that strictly contains them.
 
     Adds ``name`` and ``cartodb_id`` of the zone; a point in two overlapping
-    zones gives two rows, a point in none gives none. Points on an edge or
-    vertex, or in a hole, match nothing. Null or NaN coordinates match nothing.
+    zones gives two rows. Points on an edge or vertex, or in a hole, match
+    nothing; so do null or NaN coordinates. With ``how='inner'`` a point in no
+    zone gives no row; with ``how='left'`` it gives one row with null zone.
     """
-    joined = _with_candidates(points, zones, lon, lat, cell_deg, "inner")
-    matched = joined.withColumn("_z", F.explode(_containing(F.col(lon), F.col(lat)))).drop("zones")
-    return matched.withColumns({"name": F.col("_z.name"), "cartodb_id": F.col("_z.cartodb_id")}).drop("_z")
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type: {how!r}")
+    joined = _with_candidates(points, zones, lon, lat, cell_deg, how)
+    found = _containing(F.col(lon), F.col(lat))
+    if how == "inner":
+        matched = joined.withColumn("_z", F.explode(found))
+    else:
+        matched = joined.withColumn("_z", F.explode_outer(F.when(F.col("zones").isNotNull(), found)))
+    return matched.drop("zones").withColumns(
+        {"name": F.col("_z.name"), "cartodb_id": F.col("_z.cartodb_id")}
+    ).drop("_z")
 
 
 def zone_match_count(

@@ -82,21 +82,27 @@ def context_frame(contexts: DataFrame, keys: list[str], weeks: int, weekday_mode
 
 
 def context_sums(
-    trips: DataFrame,
+    trips: DataFrame | None,
     contexts: DataFrame,
     keys: list[str],
     weeks: int = co.DEFAULT_WEEKS,
     weekday_mode: str = "aligned",
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Per context and zone, the cohort sums of ``scoring.cohort_sums``.
 
-    ``contexts`` has the key columns and ``as_of`` (timestamp_ntz). Columns of
-    the result: the keys renamed ``_key_<k>``, name, and n_/paid_/secs_ for
-    each cohort.
+    ``contexts`` has the key columns and ``as_of`` (timestamp_ntz). Pass a
+    precomputed ``cube`` (from ``trip_cube``) to score many batches of
+    contexts against the same history without re-reading the trips. Columns
+    of the result: the keys renamed ``_key_<k>``, name, and n_/paid_/secs_
+    for each cohort.
     """
     if weeks < 1:
         raise ValueError("batch scoring needs a lookback of at least one week")
-    cube = trip_cube(trips)
+    if cube is None:
+        if trips is None:
+            raise ValueError("give the trips or their cube")
+        cube = trip_cube(trips)
     ctx = context_frame(contexts, keys, weeks, weekday_mode)
     kcols = [F.col(k).alias(f"_key_{k}") for k in keys]
     knames = [f"_key_{k}" for k in keys]

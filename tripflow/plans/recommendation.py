@@ -143,10 +143,15 @@ def same_day_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 
 def batch_blends(
-    trips: DataFrame, contexts: DataFrame, keys: list[str], weeks: int, weekday_mode: str
+    trips: DataFrame | None,
+    contexts: DataFrame,
+    keys: list[str],
+    weeks: int,
+    weekday_mode: str,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Blends per context and zone; keys come back under their own names."""
-    sums = cx.context_sums(trips, contexts, keys, weeks, weekday_mode)
+    sums = cx.context_sums(trips, contexts, keys, weeks, weekday_mode, cube=cube)
     blends = scoring.blends_from_sums(sums)
     return blends.withColumnsRenamed({f"_key_{k}": k for k in keys})
 
@@ -204,20 +209,22 @@ def matched_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def answer_requests(
-    trips: DataFrame,
+    trips: DataFrame | None,
     requests: DataFrame,
     routes: DataFrame,
     weeks: int = co.DEFAULT_WEEKS,
     literal: bool = False,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """The best zone for each matched request (origin, requested_at, horizon).
 
     One batch scoring over the distinct request times, then each request is
-    joined to its moment's blends and its origin's travel minutes.
+    joined to its moment's blends and its origin's travel minutes. ``cube``
+    may replace ``trips`` (see ``contexts.trip_cube``).
     """
     weekday_mode, duration_mode = _mode(literal)
     moments = requests.select(F.col("requested_at").alias("as_of"), F.col("requested_at").alias("moment"))
-    blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode)
+    blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode, cube=cube)
     matrix = travel.travel_matrix(routes, duration_mode).select(
         "origin", F.col("destination").alias("name"), "travel_minutes"
     )

@@ -1,4 +1,4 @@
-"""Point-in-polygon join of pickups to neighbourhoods, and nearest-place lookup.
+"""Point-in-polygon join of pickups to neighbourhoods.
 
 Spark has no spatial predicate or index, and a plain theta join on bounding
 boxes plans as a broadcast nested loop. Instead the zones are compiled into a
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import geo
-from tripflow.session import bounded_broadcast
+from tripflow.session import bounded_broadcast, shared_dir
 from tripflow.sources.geojson import load_neighborhoods
 
 DEFAULT_CELL_DEG = 0.005
@@ -48,6 +48,15 @@ def zone_edges(parsed: DataFrame) -> DataFrame:
     is closed: when its last vertex differs from its first, the closing edge
     is added.
     """
+    return (
+        parsed.where(F.col("polygons").isNotNull())
+        .select("cartodb_id", "name", F.explode(_polygon_edges(F.col("polygons"))).alias("e"))
+        .select("cartodb_id", "name", "e.x1", "e.y1", "e.x2", "e.y2")
+    )
+
+
+def _polygon_edges(polygons: Column) -> Column:
+    """All edges of all rings of a polygons array, rings closed."""
 
     def ring_edges(r: Column) -> Column:
         n = F.size(r)
@@ -58,21 +67,14 @@ def zone_edges(parsed: DataFrame) -> DataFrame:
             ),
         )
         closing = F.array(
-            F.struct(
-                r[n - 1][0].alias("x1"), r[n - 1][1].alias("y1"), r[0][0].alias("x2"), r[0][1].alias("y2")
-            )
+            F.struct(r[n - 1][0].alias("x1"), r[n - 1][1].alias("y1"), r[0][0].alias("x2"), r[0][1].alias("y2"))
         )
         open_ring = (r[0][0] != r[n - 1][0]) | (r[0][1] != r[n - 1][1])
         return F.when(n < 2, F.array().cast(f"array<{EDGE_TYPE}>")).otherwise(
             F.when(open_ring, F.concat(inner, closing)).otherwise(inner)
         )
 
-    edges = F.flatten(F.flatten(F.transform("polygons", lambda p: F.transform(p, ring_edges))))
-    return (
-        parsed.where(F.col("polygons").isNotNull())
-        .select("cartodb_id", "name", F.explode(edges).alias("e"))
-        .select("cartodb_id", "name", "e.x1", "e.y1", "e.x2", "e.y2")
-    )
+    return F.flatten(F.flatten(F.transform(polygons, lambda p: F.transform(p, ring_edges))))
 
 
 def zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
@@ -82,58 +84,51 @@ def zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     cx, cy (cell numbers) and ``zones``, an array of candidate structs with
     cartodb_id, name, inside (the whole cell lies in the zone), the zone's
     bounding box and the edges to test.
+
+    Everything up to the final grouping by cell is computed on each zone's
+    own row with array functions (edges, bounding box, cells, the edges each
+    cell needs), so the build has a single shuffle.
     """
     c = float(cell_deg)
-    edges = zone_edges(load_neighborhoods(zones)).withColumns(
+    parsed = load_neighborhoods(zones).where(F.col("polygons").isNotNull())
+    z = parsed.select("cartodb_id", "name", _polygon_edges(F.col("polygons")).alias("edges")).where(
+        F.size("edges") > 0
+    )
+    z = z.withColumns(
         {
-            "ex_min": F.least("x1", "x2"),
-            "ex_max": F.greatest("x1", "x2"),
-            "ey_min": F.least("y1", "y2"),
-            "ey_max": F.greatest("y1", "y2"),
+            "xmin": F.array_min(F.transform("edges", lambda e: F.least(e["x1"], e["x2"]))),
+            "xmax": F.array_max(F.transform("edges", lambda e: F.greatest(e["x1"], e["x2"]))),
+            "ymin": F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"]))),
+            "ymax": F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"]))),
         }
     )
-    boxes = edges.groupBy("cartodb_id", "name").agg(
-        F.min("ex_min").alias("xmin"),
-        F.max("ex_max").alias("xmax"),
-        F.min("ey_min").alias("ymin"),
-        F.max("ey_max").alias("ymax"),
-    )
 
     def cell_range(lo: Column, hi: Column) -> Column:
         return F.sequence(F.floor((lo - _EPS) / c), F.floor((hi + _EPS) / c))
 
-    cells = (
-        boxes.withColumn("cx", F.explode(cell_range(F.col("xmin"), F.col("xmax"))))
-        .withColumn("cy", F.explode(cell_range(F.col("ymin"), F.col("ymax"))))
-    )
-    strips = edges.withColumn("cy", F.explode(cell_range(F.col("ey_min"), F.col("ey_max")))).select(
-        "cartodb_id", "cy", "x1", "y1", "x2", "y2", "ex_min", "ex_max", "ey_min", "ey_max"
-    )
-    rx_min = F.col("cx") * c - _EPS
-    rx_max = (F.col("cx") + 1) * c + _EPS
     ry_min = F.col("cy") * c - _EPS
     ry_max = (F.col("cy") + 1) * c + _EPS
-    near = (
-        (F.col("ex_min") <= rx_max)
-        & (F.col("ex_max") >= rx_min)
-        & (F.col("ey_min") <= ry_max)
-        & (F.col("ey_max") >= ry_min)
-    )
-    per_cell = (
-        cells.join(strips, ["cartodb_id", "cy"])
-        .where(F.col("ex_max") >= rx_min)
-        .groupBy("cartodb_id", "name", "cx", "cy", "xmin", "xmax", "ymin", "ymax")
-        .agg(
-            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-            F.max(near.cast("int")).alias("touched"),
-        )
+    rx_min = F.col("cx") * c - _EPS
+    rx_max = (F.col("cx") + 1) * c + _EPS
+    strips = z.withColumn("cy", F.explode(cell_range(F.col("ymin"), F.col("ymax")))).withColumn(
+        "strip",
+        F.filter(
+            "edges",
+            lambda e: (F.least(e["y1"], e["y2"]) <= ry_max) & (F.greatest(e["y1"], e["y2"]) >= ry_min),
+        ),
+    ).drop("edges")
+    cells = (
+        strips.withColumn("cx", F.explode(cell_range(F.col("xmin"), F.col("xmax"))))
+        .withColumn("edges", F.filter("strip", lambda e: F.greatest(e["x1"], e["x2"]) >= rx_min))
+        .drop("strip")
+        .where(F.size("edges") > 0)
+        .withColumn("touched", F.exists("edges", lambda e: F.least(e["x1"], e["x2"]) <= rx_max))
     )
     centre_x = (F.col("cx") + 0.5) * c
     centre_y = (F.col("cy") + 0.5) * c
-    classified = per_cell.withColumn(
-        "inside",
-        (F.col("touched") == 0) & geo.strictly_inside(F.col("edges"), centre_x, centre_y),
-    ).where((F.col("touched") == 1) | F.col("inside"))
+    classified = cells.withColumn(
+        "inside", ~F.col("touched") & geo.strictly_inside(F.col("edges"), centre_x, centre_y)
+    ).where(F.col("touched") | F.col("inside"))
     candidate = F.struct(
         "cartodb_id",
         "name",
@@ -147,6 +142,18 @@ def zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     return classified.groupBy("cx", "cy").agg(F.collect_list(candidate).alias("zones"))
 
 
+def compiled_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """The grid index, computed once and checkpointed to the shared folder.
+
+    The checkpoint cuts the index's lineage (the GeoJSON parsing and edge
+    work is not repeated by the size check or by the join), and the index
+    is broadcast only when its row count is within ``MAX_BROADCAST_CELLS``.
+    """
+    shared_dir(zones.sparkSession)
+    index = zone_index(zones, cell_deg).checkpoint(eager=True)
+    return bounded_broadcast(index, MAX_BROADCAST_CELLS)
+
+
 def _cell_of(v: Column, cell_deg: float) -> Column:
     usable = v.between(-_COORD_LIMIT, _COORD_LIMIT)
     return F.when(usable, F.floor(v / float(cell_deg)))
@@ -165,7 +172,7 @@ def _containing(x: Column, y: Column) -> Column:
 def _with_candidates(
     points: DataFrame, zones: DataFrame, lon: str, lat: str, cell_deg: float, how: str
 ) -> DataFrame:
-    index = bounded_broadcast(zone_index(zones, cell_deg), MAX_BROADCAST_CELLS)
+    index = compiled_index(zones, cell_deg)
     keyed = points.withColumns(
         {"_cx": _cell_of(F.col(lon), cell_deg), "_cy": _cell_of(F.col(lat), cell_deg)}
     )

@@ -113,10 +113,15 @@ MOMENTS = [
 ]
 
 
+@pytest.mark.parametrize("strategy", ["expand", "running"])
 @pytest.mark.parametrize("mode", ["aligned", "literal"])
-def test_batch_scoring_equals_single_moment(spark, trips, mode):
+def test_batch_scoring_equals_single_moment(spark, trips, mode, strategy):
+    from tripflow.operators import contexts as cx
+    from tripflow.operators import scoring as sc
+
     contexts = spark.createDataFrame([(i, dt.datetime.fromisoformat(m)) for i, m in enumerate(MOMENTS)], "k int, as_of timestamp_ntz")
-    batch = rec.batch_blends(trips, contexts, ["k"], 10, mode).collect()
+    sums = cx.context_sums(trips, contexts, ["k"], 10, mode, strategy=strategy)
+    batch = sc.blends_from_sums(sums).withColumnRenamed("_key_k", "k").collect()
     by_key = {}
     for r in batch:
         by_key.setdefault(r.k, {})[r.name] = r

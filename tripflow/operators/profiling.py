@@ -16,8 +16,17 @@ from tripflow.operators.cleaning import is_missing
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 QUARTILES = (0.25, 0.5, 0.75)
 # Value ranges per column for the exact quantile selection; each block is
-# ranked by its own task.
+# ranked by its own task. The count follows the data: about VALUES_PER_BLOCK
+# values per block, between MIN_BLOCKS and MAX_BLOCKS.
 RANK_BLOCKS = 256
+VALUES_PER_BLOCK = 2_000_000
+MIN_BLOCKS = 8
+MAX_BLOCKS = 4096
+
+
+def blocks_for(n_values: int) -> int:
+    """Number of rank blocks for about ``n_values`` values per column."""
+    return max(MIN_BLOCKS, min(MAX_BLOCKS, -(-int(n_values) // VALUES_PER_BLOCK)))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -213,7 +222,7 @@ def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10000) -
         F.max("value").alias("max"),
     )
     if exact:
-        qs = exact_quantiles(long)
+        qs = exact_quantiles(long, blocks=blocks_for(df.count()))
         quart = qs.groupBy("column_name").agg(
             *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n) for q, n in zip(QUARTILES, ("p25", "p50", "p75"))]
         )
@@ -237,7 +246,7 @@ def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10000) -
     )
 
 
-def arrival_lag_buckets(df: DataFrame, order_col: str, ts: Column, blocks: int = RANK_BLOCKS) -> DataFrame:
+def arrival_lag_buckets(df: DataFrame, order_col: str, ts: Column, blocks: int | None = None) -> DataFrame:
     """How far rows arrive behind the latest earlier timestamp, bucketed.
 
     For each row, lag = (latest ``ts`` among rows with a smaller ``order_col``)
@@ -250,6 +259,8 @@ def arrival_lag_buckets(df: DataFrame, order_col: str, ts: Column, blocks: int =
     per-range table.
     """
     rows = df.select(F.col(order_col).alias("_o"), ts.alias("_t"))
+    if blocks is None:
+        blocks = blocks_for(df.count())
     # A few hundred range bounds, small enough to inline as a literal array.
     bounds = rows.agg(F.percentile_approx("_o", [i / blocks for i in range(1, blocks)], 10 * blocks)).first()[0]
     edges = F.array(*[F.lit(b) for b in sorted(set(bounds or []))])

@@ -142,16 +142,44 @@ def zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     return classified.groupBy("cx", "cy").agg(F.collect_list(candidate).alias("zones"))
 
 
+# Compiled indexes of file-backed zone tables, reused within an application.
+_COMPILED: dict[tuple, DataFrame] = {}
+
+
+def _source_key(zones: DataFrame, cell_deg: float) -> tuple | None:
+    """Identity of a file-backed zone table: its plan, files and their versions."""
+    files = zones.inputFiles()
+    if not files:
+        return None
+    spark = zones.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getModificationTime(), status.getLen()))
+    return (spark.sparkContext.applicationId, zones.semanticHash(), float(cell_deg), tuple(stamps))
+
+
 def compiled_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """The grid index, computed once and checkpointed to the shared folder.
 
     The checkpoint cuts the index's lineage (the GeoJSON parsing and edge
     work is not repeated by the size check or by the join), and the index
     is broadcast only when its row count is within ``MAX_BROADCAST_CELLS``.
+    For zone tables read from files, the compiled index is reused by later
+    jobs of the same application as long as the files are unchanged.
     """
+    key = _source_key(zones, cell_deg)
+    if key is not None and key in _COMPILED:
+        return _COMPILED[key]
     shared_dir(zones.sparkSession)
     index = zone_index(zones, cell_deg).checkpoint(eager=True)
-    return bounded_broadcast(index, MAX_BROADCAST_CELLS)
+    compiled = bounded_broadcast(index, MAX_BROADCAST_CELLS)
+    if key is not None:
+        _COMPILED[key] = compiled
+    return compiled
 
 
 def _cell_of(v: Column, cell_deg: float) -> Column:

@@ -66,8 +66,11 @@ def reject_reasons(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.D
     )
     early = staged.where(F.col("reason").isNotNull())
     complete = staged.where(F.col("reason").isNull()).drop("reason")
-    w = Window.partitionBy("unique_key")
-    ranked = complete.withColumn("_first", F.min("ingest_seq").over(w))
+    # The first sequence per key comes from an aggregation (partial per task)
+    # joined back on the key, so a key repeated on a third of all rows is
+    # split by adaptive skew-join handling instead of landing in one window.
+    firsts_seq = complete.groupBy("unique_key").agg(F.min("ingest_seq").alias("_first"))
+    ranked = complete.join(firsts_seq, "unique_key")
     dupes = ranked.where(F.col("ingest_seq") > F.col("_first")).drop("_first").withColumn(
         "reason", F.lit("duplicate_key")
     )

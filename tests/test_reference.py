@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare, duckdb_rows
-from tripflow.plans import preparation, profiling, recommendation, routing
+from tripflow.plans import history, preparation, profiling, publishing, recommendation, routing
 from tripflow.plans import reference_sql as R
 
 PAIRS = {
@@ -28,6 +28,39 @@ PAIRS = {
     "duplicate_keys": (profiling.duplicate_keys, R.DUPLICATE_KEYS),
     "describe_trips": (profiling.describe_trips, R.DESCRIBE_TRIPS),
     "late_arrival_report": (profiling.late_arrival_report, R.LATE_ARRIVAL_REPORT),
+    "drop_trips_missing_location": (preparation.drop_trips_missing_location, R.DROP_TRIPS_MISSING_LOCATION),
+    "drop_incomplete_trips": (preparation.drop_incomplete_trips, R.DROP_INCOMPLETE_TRIPS),
+    "unique_key_frequencies": (profiling.unique_key_frequencies, R.UNIQUE_KEY_FREQUENCIES),
+    "distinct_counts": (profiling.distinct_counts, R.DISTINCT_COUNTS),
+    "column_info": (profiling.column_info, R.COLUMN_INFO),
+    "cleaning_null_report": (profiling.cleaning_null_report, R.CLEANING_NULL_REPORT),
+    "table_shape": (profiling.table_shape, R.TABLE_SHAPE),
+    "parse_trip_timestamps": (profiling.parse_trip_timestamps, R.PARSE_TRIP_TIMESTAMPS),
+    "calendar_parts": (profiling.calendar_parts, R.CALENDAR_PARTS),
+    "first_rows": (profiling.first_rows, R.FIRST_ROWS),
+    "trip_page": (profiling.trip_page, R.TRIP_PAGE),
+    "lookup_trip_key": (profiling.lookup_trip_key, R.LOOKUP_TRIP_KEY),
+    "export_trip_range": (publishing.export_trip_range, R.EXPORT_TRIP_RANGE),
+    "request_time_context": (recommendation.request_time_context, R.REQUEST_TIME_CONTEXT),
+    "route_response_status": (routing.route_response_status, R.ROUTE_RESPONSE_STATUS),
+    "normalize_trips": (preparation.normalize_trips, R.NORMALIZE_TRIPS),
+    "zone_history_profile": (history.zone_history_profile, R.ZONE_HISTORY_PROFILE),
+    "zone_hour_rates": (history.zone_hour_rates, R.ZONE_HOUR_RATES),
+    "publish_trips_by_month": (publishing.publish_trips_by_month, R.PUBLISH_TRIPS_BY_MONTH),
+    "company_trip_counts": (preparation.company_trip_counts, R.COMPANY_TRIP_COUNTS),
+    "unmatched_pickup_points": (preparation.unmatched_pickup_points, R.UNMATCHED_PICKUP_POINTS),
+    "rejected_trips": (preparation.rejected_trips, R.REJECTED_TRIPS),
+    "recent_cohort": (recommendation.recent_cohort, R.RECENT_COHORT),
+    "month_weekday_cohort": (recommendation.month_weekday_cohort, R.MONTH_WEEKDAY_COHORT),
+    "same_day_cohort": (recommendation.same_day_cohort, R.SAME_DAY_COHORT),
+    "cohort_sizes": (recommendation.cohort_sizes, R.COHORT_SIZES),
+    "save_scoring_tables": (publishing.save_scoring_tables, R.SAVE_SCORING_TABLES),
+    "score_all_origins": (recommendation.score_all_origins, R.SCORE_ALL_ORIGINS),
+    "estimated_travel_times": (routing.estimated_travel_times, R.ESTIMATED_TRAVEL_TIMES),
+    "recommend_zone_estimated": (recommendation.recommend_zone_estimated, R.RECOMMEND_ZONE_ESTIMATED),
+    "hourly_recommendation_grid": (recommendation.hourly_recommendation_grid, R.HOURLY_RECOMMENDATION_GRID),
+    "scoring_mode_comparison": (recommendation.scoring_mode_comparison, R.SCORING_MODE_COMPARISON),
+    "load_neighborhoods": (history.load_neighborhoods, R.LOAD_NEIGHBORHOODS),
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import geo
@@ -13,6 +13,18 @@ from tripflow.session import bounded_broadcast
 MAX_BROADCAST_PLACES = 2_000_000
 
 
+def exact_mean(column: str) -> Column:
+    """Mean whose value does not depend on summation order.
+
+    Degrees are summed exactly as decimals (18 places), the sum is rounded to
+    a double once and divided by the count. A floating-point sum would change
+    in its last digits with the partitioning, and so would any text made of
+    the mean (routing requests carry positions as text).
+    """
+    total = F.sum(F.col(column).cast("decimal(38,18)")).cast("double")
+    return total / F.count(F.col(column))
+
+
 def zone_centroids(trips: DataFrame) -> DataFrame:
     """Mean pickup position per zone (not the polygon's centre).
 
@@ -20,8 +32,8 @@ def zone_centroids(trips: DataFrame) -> DataFrame:
     the result has one row per zone.
     """
     return trips.groupBy("name").agg(
-        F.avg("pickup_longitude").alias("average_longitude"),
-        F.avg("pickup_latitude").alias("average_latitude"),
+        exact_mean("pickup_longitude").alias("average_longitude"),
+        exact_mean("pickup_latitude").alias("average_latitude"),
         F.count(F.lit(1)).alias("n_trips"),
     )
 

@@ -99,3 +99,17 @@ def test_catalog_tables_replace(spark):
         assert catalog.load_table(spark, "tripflow_test.t").count() == n
     catalog.drop_table(spark, "tripflow_test.t")
     catalog.drop_table(spark, "tripflow_test.t")
+
+
+def test_scoring_from_published_months_equals_scoring_from_raw(spark, sf0001, tmp_dir):
+    from tripflow.plans import recommendation
+    from tripflow.plans.preparation import typed
+
+    path = f"{tmp_dir}/months"
+    publishing.publish_by_month(typed(spark, sf0001), path)
+    origin = recommendation.default_origin(spark, sf0001)
+    routes = tables.route_responses(spark, sf0001)
+    for literal in (False, True):
+        a = publishing.score_published(spark, path, routes, origin, literal=literal)
+        b = recommendation.zone_scores(spark, sf0001, literal=literal)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

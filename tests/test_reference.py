@@ -74,3 +74,53 @@ def test_matches_reference(spark, data_root, folder, name):
     assert df.columns == cols
     problems = compare([tuple(r) for r in df.collect()], ref)
     assert not problems, problems[:3]
+
+
+def test_approx_describe_within_rank_error(spark, sf001):
+    exact = {r.column_name: r for r in profiling.describe_trips(spark, sf001).collect()}
+    approx = {r.column_name: r for r in profiling.describe_trips_approx(spark, sf001).collect()}
+    raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    assert set(exact) == set(approx)
+    for c, a in approx.items():
+        e = exact[c]
+        assert (a["count"], a.min, a.max) == (e["count"], e.min, e.max)
+        assert a.mean == pytest.approx(e.mean, rel=1e-9)
+        n = a["count"]
+        col = raw.where(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))")
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            v = getattr(a, name)
+            below = col.where(f"CAST({c} AS DOUBLE) < {v!r}").count()
+            at_most = col.where(f"CAST({c} AS DOUBLE) <= {v!r}").count()
+            assert at_most > 0 and below - 0.01 * n <= q * n <= at_most + 0.01 * n
+
+
+def test_approx_distinct_counts_within_five_percent(spark, sf001):
+    exact = {r.column_name: r.n_distinct for r in profiling.distinct_counts(spark, sf001).collect()}
+    approx = {r.column_name: r.n_distinct for r in profiling.distinct_counts_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        assert abs(approx[c] - e) <= (1 if e < 20 else 0.05 * e), c
+
+
+def test_sample_one_per_key_picks_an_existing_row_per_key(spark, odd):
+    from tripflow.operators import cleaning
+    from tripflow.sources import tables
+
+    picked = preparation.sample_one_per_key(spark, odd, seed=11)
+    complete = cleaning.complete_trips(tables.raw_trips(spark, odd))
+    assert picked.count() == complete.select("unique_key").distinct().count()
+    assert picked.select("unique_key").distinct().count() == picked.count()
+    assert picked.subtract(complete).count() == 0
+    again = preparation.sample_one_per_key(spark, odd, seed=11)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, picked.collect()))
+
+
+def test_routing_request_text_reads_back_to_the_centroids(spark, sf001):
+    batch = {r.destination: r for r in routing.routing_request_batch(spark, sf001).collect()}
+    centroids = {r.name: r for r in preparation.zone_centroids(spark, sf001).collect()}
+    assert set(batch) == set(centroids)
+    for name, r in batch.items():
+        lat, lon = (float(x) for x in r.destination_text.split(","))
+        assert (lat, lon) == (centroids[name].average_latitude, centroids[name].average_longitude)
+        assert r.destination_text == f"{lat!r},{lon!r}"
+    assert len({r.origin_text for r in batch.values()}) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow import schema
 from tripflow.functions import time as tf
 from tripflow.operators import cohorts as co
-from tripflow.operators import scoring
+from tripflow.operators import scoring, travel
 from tripflow.plans.preparation import typed
 from tripflow.plans.recommendation import DEFAULT_AS_OF
 from tripflow.session import shared_dir
@@ -146,3 +146,26 @@ def save_scoring_tables(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def score_published(
+    spark: SparkSession,
+    months_path: str,
+    routes: DataFrame,
+    origin,
+    as_of: str = DEFAULT_AS_OF,
+    weeks: int = co.DEFAULT_WEEKS,
+    horizon: int = scoring.DEFAULT_HORIZON,
+    literal: bool = False,
+) -> DataFrame:
+    """Score zones from the month-partitioned published trips.
+
+    The scoring path for a large history: preparation (and its shuffle) is
+    paid once when the table is published, and each score lists and reads
+    only the partitions its cohorts can touch: the months of the recent
+    window and the same month of earlier years.
+    """
+    weekday_mode, duration_mode = ("literal", "first_token") if literal else ("aligned", "full")
+    trips = read_months(spark, months_path, as_of, weeks)
+    tt = travel.travel_times(routes, origin, duration_mode)
+    return scoring.score_zones(trips, tt, as_of, weeks, horizon, weekday_mode)

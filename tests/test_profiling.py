@@ -77,3 +77,21 @@ def test_arrival_lag_matches_brute_force(spark):
         want[b] = want.get(b, 0) + 1
         latest = ts if latest is None else max(latest, ts)
     assert got == want
+
+
+def test_pages_cover_every_row_once(spark, sf0001):
+    from tripflow.plans import profiling as jobs
+
+    whole = jobs.trip_page(spark, sf0001, size=10**9).select("ingest_seq", "position").collect()
+    n = len(whole)
+    assert sorted(r.position for r in whole) == list(range(1, n + 1))
+    seen = []
+    for k in range(0, n, 700):
+        page = jobs.trip_page(spark, sf0001, size=700, offset=k).collect()
+        assert [r.position for r in sorted(page, key=lambda r: r.position)] == list(range(k + 1, min(k + 700, n) + 1))
+        seen += [r.ingest_seq for r in page]
+    assert sorted(seen) == sorted(r.ingest_seq for r in whole)
+    by_pos = {r.position: r.ingest_seq for r in whole}
+    rows = {r.ingest_seq: r for r in jobs.trip_page(spark, sf0001, size=10**9).collect()}
+    keys = [(rows[by_pos[p]].trip_start_timestamp, by_pos[p]) for p in range(1, n + 1)]
+    assert keys == sorted(keys)

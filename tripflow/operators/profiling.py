@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.operators import ordering
 from tripflow.operators.cleaning import is_missing
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
@@ -254,17 +255,12 @@ def arrival_lag_buckets(df: DataFrame, order_col: str, ts: Column, blocks: int |
     earlier row. Buckets: '0', 'under_1d', '1d_7d', '7d_30d', 'over_30d'.
 
     The running maximum is distributed: rows are cut into ``order_col`` ranges
-    by approximate quantile bounds, each range takes its running maximum in
-    its own task, and the maximum of all earlier ranges comes from a small
+    (``ordering.with_range``), each range takes its running maximum in its
+    own task, and the maximum of all earlier ranges comes from a small
     per-range table.
     """
     rows = df.select(F.col(order_col).alias("_o"), ts.alias("_t"))
-    if blocks is None:
-        blocks = blocks_for(df.count())
-    # A few hundred range bounds, small enough to inline as a literal array.
-    bounds = rows.agg(F.percentile_approx("_o", [i / blocks for i in range(1, blocks)], 10 * blocks)).first()[0]
-    edges = F.array(*[F.lit(b) for b in sorted(set(bounds or []))])
-    blocked = rows.withColumn("_blk", F.size(F.filter(edges, lambda x: x <= F.col("_o"))))
+    blocked = ordering.with_range(rows, F.col("_o"), blocks, out="_blk")
     block_max = blocked.groupBy("_blk").agg(F.max("_t").alias("_bmax"))
     w_prev = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = block_max.withColumn("_before", F.max("_bmax").over(w_prev)).select("_blk", "_before")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow import schema
 from tripflow.functions import time as tf
-from tripflow.operators import cleaning, profiling, spatial
+from tripflow.operators import cleaning, ordering, profiling, spatial
 from tripflow.plans.preparation import deduplicated
 from tripflow.sources import tables
 
@@ -104,7 +104,8 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_key_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trip key occurs among the complete trips."""
     complete = cleaning.complete_trips(tables.raw_trips(spark, data_dir))
-    return profiling.value_counts(complete, "unique_key").withColumnRenamed("count", "n")
+    # One partial-aggregated count per key; no global sort of all keys.
+    return complete.groupBy("unique_key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,16 +149,18 @@ def trip_page(
 ) -> DataFrame:
     """One stable page of raw trips in a time range, ordered by start then ingest_seq.
 
-    ``position`` is the 1-based place in the full order. Spark plans
-    ``orderBy(...).offset(k).limit(n)`` as a top-(k+n) per partition merged on
-    one task; for deep pages of a bulk export use ``export_trip_range``.
+    ``position`` is the 1-based place in the full order. Positions are
+    assigned by a distributed ranking (``ordering.global_positions``), so any
+    page, however deep, is a filter on position rather than a top-(k+n)
+    merged on one task; pages for offsets 0, size, 2 size, ... hold every row
+    once.
     """
     raw = tables.raw_trips(spark, data_dir)
     ts = tf.parse_timestamp(F.col("trip_start_timestamp"))
     in_range = tables.extract_range(raw.withColumn("_ts", ts), F.col("_ts"), start, end)
-    ordered = in_range.orderBy(F.col("_ts").asc(), F.col("ingest_seq").asc()).offset(int(offset)).limit(int(size))
-    w = Window.orderBy(F.col("_ts").asc(), F.col("ingest_seq").asc())
-    return ordered.withColumn("position", F.row_number().over(w).cast("bigint") + F.lit(int(offset))).drop("_ts")
+    placed = ordering.global_positions(in_range, [F.col("_ts").asc(), F.col("ingest_seq").asc()], F.col("_ts"))
+    lo, hi = int(offset), int(offset) + int(size)
+    return placed.where((F.col("position") > lo) & (F.col("position") <= hi)).drop("_ts")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,10 +71,22 @@ def trip_csv_misfits(spark: SparkSession, path: str) -> DataFrame:
     return text.agg(F.count_if(bad).alias("n_rows_misfit"))
 
 
-def publish_by_month(trips: DataFrame, path: str) -> None:
-    """Write typed trips partitioned by start year and month (overwrite)."""
+def publish_by_month(trips: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+    """Write typed trips partitioned by start year and month (overwrite).
+
+    Rows are range-partitioned by start time first, so each task holds a
+    contiguous stretch of time and writes into one or two month folders:
+    a few large files per month instead of one file per task and month, and
+    a busy month is still spread over many tasks.
+    """
     ts = F.col("trip_start_timestamp")
-    files.write_parquet(trips.withColumns({"year": F.year(ts), "month": F.month(ts)}), path, ("year", "month"))
+    ordered = trips.withColumns({"year": F.year(ts), "month": F.month(ts)}).repartitionByRange(ts)
+    (
+        ordered.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("year", "month")
+        .parquet(path)
+    )
 
 
 def read_months(spark: SparkSession, path: str, as_of=None, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
@@ -116,11 +128,16 @@ def save_scoring_tables(
     """
     catalog.ensure_database(spark, database, shared_dir(spark, "warehouse"))
     trips = typed(spark, data_dir)
-    cohorts = {
-        "recent": co.cohort_recent(trips, as_of, weeks),
-        "month_weekday": co.cohort_month_weekday(trips, as_of),
-        "same_day": co.cohort_same_day(trips, as_of),
-    }
+    # One pass over the trips: the rows of any cohort, flagged, checkpointed
+    # (small next to the history), then split into the three tables.
+    flags = co.cohort_flags(F.col("trip_start_timestamp"), as_of, weeks)
+    flagged = (
+        trips.withColumns({f"_in_{c}": f for c, f in flags.items()})
+        .where(F.col("_in_recent") | F.col("_in_month_weekday") | F.col("_in_same_day"))
+        .checkpoint(eager=True)
+    )
+    flag_cols = [f"_in_{c}" for c in flags]
+    cohorts = {c: flagged.where(F.col(f"_in_{c}")).drop(*flag_cols) for c in flags}
     written = []
     for c, df in cohorts.items():
         name = f"{database}.{COHORT_TABLES[c]}"

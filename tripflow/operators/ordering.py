@@ -57,6 +57,7 @@ def global_positions(df: DataFrame, order: list[Column], range_key: Column, out:
         "_before",
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_range", "_before")
+    # One row per range (at most MAX_RANGES): bounded by construction.
     positioned = ranged.withColumn("_local", local).join(F.broadcast(before), "_range")
     return positioned.withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint")).drop(
         "_range", "_local", "_before"

@@ -175,6 +175,8 @@ def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = QUARTILES, block
         F.count(F.lit(1)).alias("n"),
     )
     block = F.size(F.filter("bounds", lambda b: b <= F.col("value")))
+    # Broadcasts below are bounded by construction: one row per column, or
+    # per (column, block) with at most MAX_BLOCKS blocks, or a few per column.
     blocked = counts.join(F.broadcast(bounds), "column_name").withColumn("block", block).drop("bounds")
     sizes = blocked.groupBy("column_name", "block", "n").agg(F.sum("cnt").alias("block_n"))
     w_off = Window.partitionBy("column_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -266,7 +268,7 @@ def arrival_lag_buckets(df: DataFrame, order_col: str, ts: Column, blocks: int |
     prior = block_max.withColumn("_before", F.max("_bmax").over(w_prev)).select("_blk", "_before")
     w_in = Window.partitionBy("_blk").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local", F.max("_t").over(w_in))
-    both = local.join(F.broadcast(prior), "_blk")
+    both = local.join(F.broadcast(prior), "_blk")  # one row per range
     latest = F.greatest(F.col("_before"), F.col("_local"))
     lag_s = F.timestamp_diff("SECOND", F.col("_t"), latest)
     lag = F.when(lag_s > 0, lag_s).otherwise(F.lit(0))

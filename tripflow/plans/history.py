@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import scoring
+from tripflow.operators.geography import exact_mean
 from tripflow.plans.preparation import typed
 from tripflow.sources import tables
 from tripflow.sources.geojson import load_neighborhoods as parse_zones
@@ -22,8 +23,8 @@ def zone_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(ts).alias("last_start"),
         F.sum("trip_total").alias("total_paid"),
         F.sum("trip_seconds").alias("total_seconds"),
-        F.avg("pickup_longitude").alias("average_longitude"),
-        F.avg("pickup_latitude").alias("average_latitude"),
+        exact_mean("pickup_longitude").alias("average_longitude"),
+        exact_mean("pickup_latitude").alias("average_latitude"),
     )
     return scoring.with_rates(agg).select(
         "name",

@@ -16,9 +16,12 @@ from tripflow.operators import cohorts as co
 from tripflow.operators import contexts as cx
 from tripflow.operators import geography, scoring, travel
 from tripflow.plans.preparation import typed
+from tripflow.session import bounded_broadcast
 from tripflow.sources import tables
 
 DEFAULT_AS_OF = "2023-10-25 08:30:00"
+# Zone tables up to this many rows are broadcast; larger ones are shuffled.
+MAX_BROADCAST_ZONES = 100_000
 DEFAULT_DATE = "2023-10-25"
 
 
@@ -173,7 +176,7 @@ def zone_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel matrix restricted to origins that are neighbourhoods."""
     names = tables.neighborhoods(spark, data_dir).select(F.col("name").alias("origin"))
     matrix = travel.travel_matrix(tables.route_responses(spark, data_dir))
-    return matrix.join(F.broadcast(names), "origin", "left_semi")
+    return matrix.join(bounded_broadcast(names, MAX_BROADCAST_ZONES), "origin", "left_semi")
 
 
 def score_all_origins(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
@@ -205,7 +208,8 @@ def matched_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """
     distinct = requests.dropDuplicates(["request_id"])
     names = zones.select(F.col("name").alias("origin"), F.lower(F.trim("name")).alias("_match")).dropDuplicates(["_match"])
-    return distinct.join(F.broadcast(names), F.lower(F.trim(F.col("origin_name"))) == F.col("_match")).drop("_match")
+    names = bounded_broadcast(names, MAX_BROADCAST_ZONES)
+    return distinct.join(names, F.lower(F.trim(F.col("origin_name"))) == F.col("_match")).drop("_match")
 
 
 def answer_requests(

@@ -62,6 +62,23 @@ def trip_cube(trips: DataFrame) -> DataFrame:
     )
 
 
+def history_cubes(cube: DataFrame) -> dict[str, DataFrame]:
+    """The aggregates of a trip cube that context scoring reads.
+
+    'fine' is the cube itself; 'hourly' sums per (zone, date, hour);
+    'by_weekday' and 'by_day' per (zone, year, month, weekday or day). A
+    long-running consumer (a stream of requests) materialises these once
+    and scores every batch against them.
+    """
+    ymd = cube.withColumns({"y": F.year("d"), "m": F.month("d")})
+    return {
+        "fine": cube,
+        "hourly": cube.groupBy("name", "d", "h").agg(*_sum_cols()),
+        "by_weekday": ymd.groupBy("name", "y", "m", F.dayofweek("d").alias("k")).agg(*_sum_cols()),
+        "by_day": ymd.groupBy("name", "y", "m", F.dayofmonth("d").alias("k")).agg(*_sum_cols()),
+    }
+
+
 def context_frame(contexts: DataFrame, keys: list[str], weeks: int, weekday_mode: str) -> DataFrame:
     """Distinct contexts with the calendar values their cohorts use."""
     a = F.col("as_of")
@@ -101,12 +118,14 @@ def context_sums(
     weekday_mode: str = "aligned",
     cube: DataFrame | None = None,
     strategy: str = "auto",
+    cubes: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Per context and zone, the cohort sums of ``scoring.cohort_sums``.
 
     ``contexts`` has the key columns and ``as_of`` (timestamp_ntz). Pass a
-    precomputed ``cube`` (from ``trip_cube``) to score many batches of
-    contexts against the same history without re-reading the trips.
+    precomputed ``cube`` (from ``trip_cube``), or its ``history_cubes``, to
+    score many batches of contexts against the same history without
+    re-reading or re-aggregating the trips.
     ``strategy`` picks how the whole days of the recent window are summed:
     'expand' joins every window day to the hourly cube (cheap for few
     contexts), 'running' differences running sums (bounded per context,
@@ -122,9 +141,11 @@ def context_sums(
         strategy = "expand" if pairs <= EXPAND_BUDGET else "running"
     if strategy not in ("expand", "running"):
         raise ValueError(f"unknown strategy: {strategy!r}")
-    if cube is None:
+    if cubes is not None:
+        cube = cubes["fine"]
+    elif cube is None:
         if trips is None:
-            raise ValueError("give the trips or their cube")
+            raise ValueError("give the trips, their cube or its aggregates")
         cube = trip_cube(trips)
         if strategy == "running":
             # Read by several branches and by the calendar bounds: compute
@@ -134,7 +155,9 @@ def context_sums(
     kcols = [F.col(k).alias(f"_key_{k}") for k in keys]
     knames = [f"_key_{k}" for k in keys]
 
-    hourly = cube.groupBy("name", "d", "h").agg(*_sum_cols())
+    if cubes is None:
+        cubes = history_cubes(cube)
+    hourly = cubes["hourly"]
     if strategy == "expand":
         recent_mid = _whole_days_expanded(ctx, hourly, kcols, knames)
     else:
@@ -153,9 +176,8 @@ def context_sums(
     )
     recent = recent_mid.unionByName(recent_edge).withColumn("cohort", F.lit("recent"))
 
-    ymd = cube.withColumns({"y": F.year("d"), "m": F.month("d")})
-    by_weekday = ymd.groupBy("name", "y", "m", F.dayofweek("d").alias("k")).agg(*_sum_cols())
-    by_day = ymd.groupBy("name", "y", "m", F.dayofmonth("d").alias("k")).agg(*_sum_cols())
+    by_weekday = cubes["by_weekday"]
+    by_day = cubes["by_day"]
 
     def earlier_years(cube_k: DataFrame, k_col: str, cohort: str) -> DataFrame:
         probe = ctx.select(*kcols, F.col("_m").alias("m"), F.col(k_col).alias("k"), "_y")

@@ -152,9 +152,10 @@ def batch_blends(
     weeks: int,
     weekday_mode: str,
     cube: DataFrame | None = None,
+    cubes: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Blends per context and zone; keys come back under their own names."""
-    sums = cx.context_sums(trips, contexts, keys, weeks, weekday_mode, cube=cube)
+    sums = cx.context_sums(trips, contexts, keys, weeks, weekday_mode, cube=cube, cubes=cubes)
     blends = scoring.blends_from_sums(sums)
     return blends.withColumnsRenamed({f"_key_{k}": k for k in keys})
 
@@ -201,14 +202,21 @@ def hourly_recommendation_grid(
     return best.select("origin", "hour", "name", "final_potential")
 
 
-def matched_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_name_lookup(zones: DataFrame) -> DataFrame:
+    """Zone names keyed by their case- and space-insensitive form (broadcast
+    when within ``MAX_BROADCAST_ZONES``)."""
+    names = zones.select(F.col("name").alias("origin"), F.lower(F.trim("name")).alias("_match")).dropDuplicates(["_match"])
+    return bounded_broadcast(names, MAX_BROADCAST_ZONES)
+
+
+def matched_requests(requests: DataFrame, zones: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Distinct requests whose origin names a zone, ignoring case and outer spaces.
 
     Adds ``origin``, the zone's own name; unmatched or null origins drop out.
+    Pass ``lookup`` (from ``zone_name_lookup``) to reuse one across batches.
     """
     distinct = requests.dropDuplicates(["request_id"])
-    names = zones.select(F.col("name").alias("origin"), F.lower(F.trim("name")).alias("_match")).dropDuplicates(["_match"])
-    names = bounded_broadcast(names, MAX_BROADCAST_ZONES)
+    names = lookup if lookup is not None else zone_name_lookup(zones)
     return distinct.join(names, F.lower(F.trim(F.col("origin_name"))) == F.col("_match")).drop("_match")
 
 
@@ -219,19 +227,23 @@ def answer_requests(
     weeks: int = co.DEFAULT_WEEKS,
     literal: bool = False,
     cube: DataFrame | None = None,
+    cubes: dict[str, DataFrame] | None = None,
+    matrix: DataFrame | None = None,
 ) -> DataFrame:
     """The best zone for each matched request (origin, requested_at, horizon).
 
     One batch scoring over the distinct request times, then each request is
     joined to its moment's blends and its origin's travel minutes. ``cube``
-    may replace ``trips`` (see ``contexts.trip_cube``).
+    or ``cubes`` may replace ``trips`` (see ``contexts.trip_cube`` and
+    ``contexts.history_cubes``), and a precomputed travel ``matrix`` (origin,
+    destination, travel_minutes) may replace ``routes``.
     """
     weekday_mode, duration_mode = _mode(literal)
     moments = requests.select(F.col("requested_at").alias("as_of"), F.col("requested_at").alias("moment"))
-    blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode, cube=cube)
-    matrix = travel.travel_matrix(routes, duration_mode).select(
-        "origin", F.col("destination").alias("name"), "travel_minutes"
-    )
+    blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode, cube=cube, cubes=cubes)
+    if matrix is None:
+        matrix = travel.travel_matrix(routes, duration_mode)
+    matrix = matrix.select("origin", F.col("destination").alias("name"), "travel_minutes")
     reqs = requests.select("request_id", "taxi_id", "origin", "requested_at", "horizon_minutes")
     scored = (
         reqs.join(blends.withColumnRenamed("moment", "requested_at"), "requested_at")

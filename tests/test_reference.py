@@ -61,6 +61,7 @@ PAIRS = {
     "hourly_recommendation_grid": (recommendation.hourly_recommendation_grid, R.HOURLY_RECOMMENDATION_GRID),
     "scoring_mode_comparison": (recommendation.scoring_mode_comparison, R.SCORING_MODE_COMPARISON),
     "load_neighborhoods": (history.load_neighborhoods, R.LOAD_NEIGHBORHOODS),
+    "recommendation_backtest": (recommendation.recommendation_backtest, R.RECOMMENDATION_BACKTEST),
 }
 
 

@@ -295,3 +295,52 @@ def request_time_context(spark: SparkSession, data_dir: str, weeks: int = co.DEF
         ctx["year_start"].alias("year_start"),
     )
 
+
+
+def backtest(answers: DataFrame, trips: DataFrame) -> DataFrame:
+    """What each answered request would actually have met.
+
+    For every answer (request_id, origin, requested_at, horizon_minutes,
+    name), the trips that started in the recommended zone and in the origin
+    zone during the planning horizon after the request: counts and money.
+    Trips are reduced to per (zone, date, hour, start) sums first and each
+    answer joins the one or few hours its horizon spans on (zone, date,
+    hour), so the work per answer is bounded by the horizon, not by trips.
+    """
+    cube = cx.trip_cube(trips)
+    start = F.col("requested_at")
+    end = start + F.make_dt_interval(mins=F.col("horizon_minutes"))
+    hours = F.sequence(F.date_trunc("HOUR", start), F.date_trunc("HOUR", end), F.expr("INTERVAL 1 HOUR"))
+    base = answers.select("request_id", "origin", "name", "requested_at", "horizon_minutes")
+    probes = base.select(
+        "request_id", "origin", "name", start.alias("_from"), end.alias("_to"), F.explode(hours).alias("_hour")
+    ).withColumns({"d": F.to_date("_hour"), "h": F.hour("_hour")})
+
+    def met(zone_col: str, prefix: str) -> DataFrame:
+        side = probes.select("request_id", F.col(zone_col).alias("name"), "_from", "_to", "d", "h")
+        hit = side.join(cube, ["name", "d", "h"]).where((F.col("ts") > F.col("_from")) & (F.col("ts") <= F.col("_to")))
+        return hit.groupBy("request_id").agg(
+            F.sum("n").alias(f"{prefix}_trips"), F.sum("paid").alias(f"{prefix}_paid")
+        )
+
+    out = base.join(met("name", "zone"), "request_id", "left").join(met("origin", "origin"), "request_id", "left")
+    return out.select(
+        "request_id",
+        "origin",
+        "name",
+        "requested_at",
+        "horizon_minutes",
+        F.coalesce("zone_trips", F.lit(0)).cast("bigint").alias("zone_trips"),
+        F.coalesce("zone_paid", F.lit(0.0)).alias("zone_paid"),
+        F.coalesce("origin_trips", F.lit(0)).cast("bigint").alias("origin_trips"),
+        F.coalesce("origin_paid", F.lit(0.0)).alias("origin_paid"),
+    )
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
+    """Every stored request's answer checked against the trips that followed it."""
+    reqs = matched_requests(tables.ride_requests(spark, data_dir), tables.neighborhoods(spark, data_dir))
+    trips = typed(spark, data_dir)
+    answers = answer_requests(trips, reqs, tables.route_responses(spark, data_dir), weeks)
+    with_horizon = answers.join(reqs.select("request_id", "horizon_minutes"), "request_id")
+    return backtest(with_horizon, trips)

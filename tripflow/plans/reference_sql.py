@@ -825,3 +825,29 @@ FROM centroids c, (SELECT lat, lon FROM centroids WHERE name = """
     + DEFAULT_ORIGIN
     + ") o"
 )
+
+RECOMMENDATION_BACKTEST = (
+    RECOMMEND_FOR_REQUESTS.rsplit("\nSELECT * FROM scored", 1)[0]
+    + """,
+answers AS (
+  SELECT s.*, q.horizon_minutes FROM scored s JOIN reqs q USING (request_id)
+  WHERE s.final_potential IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s.request_id ORDER BY s.final_potential DESC, s.name) = 1
+),
+met AS (
+  SELECT a.request_id,
+    count(*) FILTER (WHERE t.name = a.name) AS zone_trips,
+    coalesce(sum(t.trip_total) FILTER (WHERE t.name = a.name), 0) AS zone_paid,
+    count(*) FILTER (WHERE t.name = a.origin) AS origin_trips,
+    coalesce(sum(t.trip_total) FILTER (WHERE t.name = a.origin), 0) AS origin_paid
+  FROM answers a JOIN typed t
+    ON t.trip_start_timestamp > a.requested_at
+   AND t.trip_start_timestamp <= a.requested_at + a.horizon_minutes * INTERVAL 1 MINUTE
+   AND (t.name = a.name OR t.name = a.origin)
+  GROUP BY a.request_id
+)
+SELECT a.request_id, a.origin, a.name, a.requested_at, a.horizon_minutes,
+       coalesce(m.zone_trips, 0) AS zone_trips, coalesce(m.zone_paid, 0.0) AS zone_paid,
+       coalesce(m.origin_trips, 0) AS origin_trips, coalesce(m.origin_paid, 0.0) AS origin_paid
+FROM answers a LEFT JOIN met m USING (request_id)"""
+)

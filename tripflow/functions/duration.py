@@ -50,8 +50,8 @@ def minutes_first_number(text: Column) -> Column:
 def minutes_leading_number(text: Column) -> Column:
     """The whole number the text starts with, whatever unit follows.
 
-    This is the literal reading of the original scoring code: '1 hour 5 mins'
-    gives 1. Null when the text does not start with a number.
+    This is the literal reading used by the first scoring rules: '1 hour 5
+    mins' gives 1. Null when the text does not start with a number.
     """
     pattern = r"^\s*(\d+)"
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).cast("bigint"))

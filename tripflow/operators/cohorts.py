@@ -11,7 +11,7 @@ Cohorts overlap; a trip can belong to several. "Earlier years" is written as
 ``ts < 1 January of as_of's year`` so that it is a range predicate Parquet can
 use for pruning.
 
-``weekday_mode='literal'`` reproduces the original code's comparison of a
+``weekday_mode='literal'`` keeps the first scoring rules' comparison of a
 Sunday-first weekday number (1-7) with a Monday-first one (0-6): it selects the
 weekday two days earlier and nothing when ``as_of`` is a Monday.
 """

@@ -3,7 +3,7 @@
 Routing answers are stored JSON texts, one per (origin, destination) request.
 Only the latest usable answer of each pair counts. The duration text is read
 fully ('1 hour 5 mins' is 65) by default; ``duration_mode='first_token'``
-reads only its leading number, as the original code did.
+reads only its leading number (the literal rules).
 """
 
 from __future__ import annotations

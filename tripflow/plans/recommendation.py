@@ -61,8 +61,8 @@ def score_zones(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 
 def score_zones_literal(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Scoring as the original code behaves: weekday two days off, first number
-    of the duration text."""
+    """Literal scoring: weekday two days off, first number of the duration
+    text; reproduces earlier recommendations for comparison."""
     return zone_scores(spark, data_dir, literal=True, **params)
 
 
@@ -72,7 +72,7 @@ def recommend_zone(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 
 def recommend_zone_literal(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """The recommendation exactly as the original code gives it."""
+    """The recommendation under the literal scoring rules."""
     return scoring.recommend(score_zones_literal(spark, data_dir, **params))
 
 

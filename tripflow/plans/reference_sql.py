@@ -191,8 +191,8 @@ FROM route_responses"""
 
 
 def _staged_scores(weekday_expr: str, minutes_col: str, weights=(0.2, 0.4, 0.4)) -> str:
-    """Scores the way the original job stages them: three cohort tables, rate
-    tables per cohort, an outer-joined paid blend and a unioned rides blend."""
+    """Scores computed in stages: three cohort tables, rate tables per cohort,
+    an outer-joined paid blend and a unioned rides blend."""
     wr, wm, ws = weights
     return f"""
 c_recent AS (

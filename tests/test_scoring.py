@@ -167,3 +167,16 @@ def test_partition_predicate_keeps_every_cohort_month(spark):
     kept = {(r.year, r.month) for r in df.where(cohorts.partition_predicate(F.col("year"), F.col("month"), AS_OF)).collect()}
     assert {(2023, 9), (2023, 10), (2023, 11), (2022, 11), (2021, 11), (2020, 11)} <= kept
     assert (2023, 8) not in kept and (2022, 10) not in kept
+
+
+def test_scores_do_not_depend_on_the_session_time_zone(spark, trips):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        rows = scoring.score_zones(trips, travel(spark, "full"), AS_OF).collect()
+        _check(rows, EXPECTED["aligned"])
+        contexts = spark.createDataFrame([(0, dt.datetime.fromisoformat(AS_OF))], "k int, as_of timestamp_ntz")
+        batch = {r.name: r.paid_blend for r in rec.batch_blends(trips, contexts, ["k"], 10, "aligned").collect()}
+        assert batch["A"] == pytest.approx(2.3, abs=1e-9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

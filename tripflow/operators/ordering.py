@@ -32,7 +32,13 @@ def with_range(df: DataFrame, key: Column, ranges: int | None = None, out: str =
     """
     if ranges is None:
         ranges = ranges_for(df.count())
-    numeric = key.cast("double") if not _is_timestamp(df, key) else F.unix_micros(key.cast("timestamp")).cast("double")
+    if _is_timestamp(df, key):
+        # Microseconds since 1970-01-01 on the wall clock: arithmetic on the
+        # timestamp itself, independent of the session time zone.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        numeric = F.timestamp_diff("MICROSECOND", epoch, key.cast("timestamp_ntz")).cast("double")
+    else:
+        numeric = key.cast("double")
     probe = df.select(numeric.alias("_k"))
     bounds = probe.agg(F.percentile_approx("_k", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
     edges = F.array(*[F.lit(float(b)) for b in sorted(set(bounds or []))])

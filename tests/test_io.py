@@ -113,3 +113,43 @@ def test_scoring_from_published_months_equals_scoring_from_raw(spark, sf0001, tm
         a = publishing.score_published(spark, path, routes, origin, literal=literal)
         b = recommendation.zone_scores(spark, sf0001, literal=literal)
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_feature_collection_and_unreadable_features(spark, tmp_dir):
+    import json
+
+    from tripflow.operators import spatial
+    from tripflow.sources import geojson
+
+    square = {"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]}
+    doc = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"cartodb_id": 7, "name": "Square"}, "geometry": square},
+            {"type": "Feature", "properties": {"cartodb_id": 8, "name": "Dot"}, "geometry": {"type": "Point", "coordinates": [1, 1]}},
+        ],
+    }
+    path = f"{tmp_dir}/zones.geojson"
+    with open(path, "w") as f:
+        json.dump(doc, f)
+    zones = geojson.read_feature_collection(spark, path)
+    assert sorted((r.cartodb_id, r.name) for r in zones.collect()) == [(7, "Square"), (8, "Dot")]
+    bad = [(r.cartodb_id, r.geometry_type) for r in geojson.unreadable_features(zones).collect()]
+    assert bad == [(8, "Point")]
+    pts = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 1.0)], "ingest_seq bigint, pickup_longitude double, pickup_latitude double")
+    assert [(r.ingest_seq, r.name) for r in spatial.spatial_join(pts, zones, cell_deg=0.5).collect()] == [(1, "Square")]
+
+
+def test_trip_csv_misfits_counts_rows(spark, tmp_dir):
+    import os
+
+    path = f"{tmp_dir}/misfit"
+    os.makedirs(path)
+    header = ",".join(schema.RAW_TRIP_COLUMNS)
+    good = ",".join(["k", "t", "2023-01-01 10:00:00+00:00", "", "600"] + ["1"] * 18 + ["5"])
+    bad = ",".join(["k", "t", "2023-01-01 10:00:00+00:00", "", "six hundred"] + ["1"] * 18 + ["NA"])
+    with open(f"{path}/part-0.csv", "w") as f:
+        f.write("\n".join([header, good, bad]) + "\n")
+    assert publishing.trip_csv_misfits(spark, path).first().n_rows_misfit == 1
+    rows = publishing.read_trips_csv(spark, path).collect()
+    assert [r.trip_seconds for r in rows] == [600, None] and [r.ingest_seq for r in rows] == [5, None]

@@ -62,6 +62,8 @@ PAIRS = {
     "scoring_mode_comparison": (recommendation.scoring_mode_comparison, R.SCORING_MODE_COMPARISON),
     "load_neighborhoods": (history.load_neighborhoods, R.LOAD_NEIGHBORHOODS),
     "recommendation_backtest": (recommendation.recommendation_backtest, R.RECOMMENDATION_BACKTEST),
+    "zone_weekday_hour_rates": (history.zone_weekday_hour_rates, R.ZONE_WEEKDAY_HOUR_RATES),
+    "taxi_activity_profile": (history.taxi_activity_profile, R.TAXI_ACTIVITY_PROFILE),
 }
 
 

@@ -851,3 +851,23 @@ SELECT a.request_id, a.origin, a.name, a.requested_at, a.horizon_minutes,
        coalesce(m.origin_trips, 0) AS origin_trips, coalesce(m.origin_paid, 0.0) AS origin_paid
 FROM answers a LEFT JOIN met m USING (request_id)"""
 )
+
+ZONE_WEEKDAY_HOUR_RATES = (
+    "WITH"
+    + _PREPARED
+    + f"""
+SELECT name, day_of_week, CAST(hour(trip_start_timestamp) AS INTEGER) AS hour, {_RATES}
+FROM typed WHERE trip_start_timestamp IS NOT NULL GROUP BY ALL"""
+)
+
+TAXI_ACTIVITY_PROFILE = (
+    "WITH"
+    + _PREPARED
+    + """,
+k AS (SELECT DISTINCT unique_key, taxi_id, trip_start_timestamp, trip_total, trip_seconds FROM prepared)
+SELECT taxi_id, count(*) AS n_trips, count(DISTINCT CAST(try_strptime(left(trip_start_timestamp, 19),
+       '%Y-%m-%d %H:%M:%S') AS DATE)) AS active_days,
+       sum(trip_total) AS total_paid, CAST(sum(trip_seconds) AS BIGINT) AS total_seconds,
+       count(*) / sum(count(*)) OVER () AS share
+FROM k GROUP BY taxi_id"""
+)

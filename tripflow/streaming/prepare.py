@@ -1,23 +1,36 @@
 """Continuous preparation: extract rows arrive as a stream and are merged
 into the prepared trip store one micro-batch at a time.
 
-Each micro-batch is cleaned, reduced to the first complete row per key,
-stripped of keys that an earlier batch already decided, zoned and committed
-as batch ``s<batch id>`` of the store (see ``tripflow.sources.store``). The
-stream's checkpoint records progress; the store itself records which keys
-were seen. A batch replayed after a failure finds its own folder committed
-and writes nothing, so restarts neither lose nor duplicate rows. Because the
-first complete row is chosen within the batch and earlier batches always
-win, the result does not depend on batch boundaries as long as rows arrive
-in export order.
+Seen keys live in the stream's state store (``dedup='state'``, the default):
+a streaming aggregation by ``unique_key`` keeps each key's first complete
+row (smallest ingest_seq) together with the time of the micro-batch that
+first saw the key. In update mode every micro-batch hands over only the keys
+its rows touched; a key is new exactly when it was first seen by this
+micro-batch, and only new keys are zoned and committed. The work per batch
+is bounded by the batch, not by the history, and the seen keys are part of
+the checkpoint, so a restart resumes them. Use a RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) for a large key space.
+
+``dedup='store'`` instead checks each batch's keys against every key already
+in the store (an anti-join); simpler, but each batch then reads all keys.
+
+Either way each micro-batch is committed as batch ``s<batch id>`` of the
+store (see ``tripflow.sources.store``); a batch replayed after a failure
+finds its folder committed and writes nothing, so restarts neither lose nor
+duplicate rows. Rows must arrive in export order across micro-batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow import schema
+from tripflow.operators import cleaning, spatial
 from tripflow.plans.incremental import merge_extract
+from tripflow.plans.preparation import PREPARED_COLUMNS
+from tripflow.sources import store as st
 
 
 def stream_batch_id(batch_id: int) -> str:
@@ -25,6 +38,43 @@ def stream_batch_id(batch_id: int) -> str:
     return f"s{int(batch_id):012d}"
 
 
+def first_rows_by_key(extract: DataFrame) -> DataFrame:
+    """Streaming aggregation: per key, its first complete row and when it was seen.
+
+    ``_first`` is the smallest ``ingest_seq`` row (the struct compares
+    ingest_seq first); ``_since`` and ``_now`` are the earliest and latest
+    micro-batch times of the key's rows. In update mode a micro-batch outputs
+    only the keys it touched, each with ``_now`` equal to its own time.
+    """
+    complete = cleaning.complete_trips(extract)
+    others = [c for c in schema.CLEAN_TRIP_COLUMNS if c != "ingest_seq"]
+    row = F.struct(F.col("ingest_seq"), *[F.col(c) for c in others])
+    return (
+        complete.withColumn("_arrived", F.current_timestamp())
+        .groupBy("unique_key")
+        .agg(F.min(row).alias("_first"), F.min("_arrived").alias("_since"), F.max("_arrived").alias("_now"))
+    )
+
+
+def _previous_batch_time(spark, store: str, name: str):
+    """Time of the newest committed batch before ``name``, read from that batch only."""
+    if not st.path_exists(spark, store):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        s.getPath().getName().split("=", 1)[1]
+        for s in fs.listStatus(path)
+        if s.getPath().getName().startswith(f"{st.BATCH_COLUMN}=")
+    )
+    earlier = [n for n in names if n < name]
+    if not earlier:
+        return None
+    prev = spark.read.parquet(st.batch_path(store, earlier[-1]))
+    return prev.agg(F.max("_batch_time")).first()[0]
+
+
 def start_prepare_stream(
     extract: DataFrame,
     zones: DataFrame,
@@ -32,6 +82,7 @@ def start_prepare_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    dedup: str = "state",
 ) -> StreamingQuery:
     """Start merging a streaming extract into ``store``.
 
@@ -39,11 +90,34 @@ def start_prepare_stream(
     a static neighbourhood frame. With ``available_now`` the query processes
     everything available and stops; otherwise it runs on ``processing_time``.
     """
+    zones = zones.select("cartodb_id", "name", "geometry")
+    if dedup == "store":
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            merge_extract(batch.sparkSession, batch, zones, store, stream_batch_id(batch_id))
+
+        writer = extract.writeStream.foreachBatch(merge)
+    elif dedup == "state":
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_extract(batch.sparkSession, batch, zones, store, stream_batch_id(batch_id))
+        def commit_new(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            name = stream_batch_id(batch_id)
+            if st.has_batch(spark, store, name):
+                return
+            now = batch.agg(F.max("_now")).first()[0]
+            if now is None:
+                return
+            before = _previous_batch_time(spark, store, name)
+            if before is not None and now <= before:
+                raise RuntimeError("micro-batch times did not increase; restart with dedup='store'")
+            new = batch.where(F.col("_since") == F.col("_now")).select("_first.*")
+            zoned = spatial.spatial_join(new, zones, how="left").select(*PREPARED_COLUMNS)
+            st.write_batch(spark, zoned.withColumn("_batch_time", F.lit(now)), store, name)
 
-    writer = extract.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        writer = first_rows_by_key(extract).writeStream.outputMode("update").foreachBatch(commit_new)
+    else:
+        raise ValueError(f"unknown dedup mode: {dedup!r}")
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -39,9 +39,17 @@ def daily_sums(prepared: DataFrame) -> DataFrame:
 
 
 def start_daily_rates_stream(
-    prepared: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    prepared: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the daily rate table in ``output`` from a prepared-trip stream."""
+    """Maintain the daily rate table in ``output`` from a prepared-trip stream.
+
+    ``state_partitions`` sets how many partitions the sums are kept in when
+    the stream first starts (default: the session's shuffle partitions).
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         st.write_batch(batch.sparkSession, scoring.with_rates(batch).select(*RATE_COLUMNS), output, stream_batch_id(batch_id))
@@ -54,7 +62,16 @@ def start_daily_rates_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The stream copies the session's settings when it starts.
+    conf = prepared.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def latest_rates(spark: SparkSession, output: str) -> DataFrame:

@@ -83,12 +83,16 @@ def start_prepare_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     dedup: str = "state",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start merging a streaming extract into ``store``.
 
     ``extract`` is a streaming DataFrame with the raw trip columns; ``zones``
     a static neighbourhood frame. With ``available_now`` the query processes
     everything available and stops; otherwise it runs on ``processing_time``.
+    ``state_partitions`` sets how many partitions the key state is split into
+    when the stream first starts (default: the session's shuffle partitions);
+    a restart keeps the number recorded in its checkpoint.
     """
     zones = zones.select("cartodb_id", "name", "geometry")
     if dedup == "store":
@@ -122,4 +126,14 @@ def start_prepare_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The stream copies the session's settings when it starts; the shuffle
+    # partitions it sees become its state partitions.
+    conf = extract.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)

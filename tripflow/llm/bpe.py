@@ -141,12 +141,6 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     return " ".join(map(vocabulary.tokens.__getitem__, ids.tolist()))
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[str]]]:
-    for first, end, data, offsets in texts.blocks(batch.column("text"), texts.BLOCK_BYTES // 2):
-        block = data.tobytes()
-        yield first, end, [str(block[a:b], "utf-8") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-
-
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts: ``id``, ``ids`` (binary, little-endian unsigned 32-bit integers), ``n_tokens``.
 
@@ -159,7 +153,7 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(sent.value)
         for batch in batches:
-            for first, end, block in _blocks(batch):
+            for first, end, block in texts.strings(batch.column("text")):
                 ids = encoder.encode(block)
                 yield pa.record_batch([batch.column("id").slice(first, end - first), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())], names=["id", "ids", "n_tokens"])
 

@@ -29,6 +29,13 @@ def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
+def strings(column: pa.Array, most: int = BLOCK_BYTES // 2) -> Iterator[tuple[int, int, list[str]]]:
+    """Yield (first row, end row, texts) by the same blocks."""
+    for first, end, data, offsets in blocks(column, most):
+        block = data.tobytes()
+        yield first, end, [str(block[a:b], "utf-8") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+
+
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """A table of 256 flags that is true within the inclusive ranges."""
     table = np.zeros(256, bool)

@@ -88,14 +88,14 @@ def gradients(w: Weights, x: np.ndarray, mask: np.ndarray, labels: np.ndarray) -
     return loss, grads
 
 
-def train(x: np.ndarray, mask: np.ndarray, labels: np.ndarray, hidden: int, epochs: int, batch: int = 128, rate: float = 0.01, seed: int = 0) -> Weights:
-    """Fit the network to sequences (second axis) by Adam."""
+def train(x: np.ndarray, mask: np.ndarray, labels: np.ndarray, hidden: int, steps: int, batch: int = 128, rate: float = 0.01, seed: int = 0) -> Weights:
+    """Fit the network to sequences (second axis) by ``steps`` steps of Adam, in as many passes as they take."""
     w, rng = initial(x.shape[2], hidden, seed), np.random.default_rng(seed)
     means, squares = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     step = 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(x.shape[1])
-        for first in range(0, len(order), batch):
+        for first in range(0, len(order), batch)[: steps - step]:
             part = order[first : first + batch]
             step += 1
             for k, g in gradients(w, x[:, part], mask[:, part], labels[part])[1].items():

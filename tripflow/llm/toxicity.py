@@ -16,7 +16,7 @@ STRIDE_WORDS = 16
 GRAM_BYTES = (4, 6)
 LEXICON_BITS = 22
 HIDDEN = 8
-EPOCHS = 12
+STEPS = 500
 TEXTS_PER_CLASS = 2000
 TEXT_CHARS = 20_000
 FOLDS, HELD_OUT = 5, 0
@@ -138,7 +138,7 @@ def fit(found: list[str], marks: np.ndarray) -> ToxicityModel:
     lexicon = _log_odds(counts[1], counts[0], totals[1], totals[0])
     if not found:
         return ToxicityModel(lexicon, recurrent.initial(1 + len(GRAM_BYTES), HIDDEN, 0), np.zeros(3))
-    network = recurrent.train(np.concatenate(inputs, axis=1), np.concatenate(masks, axis=1), np.array(labels, np.float32), HIDDEN, EPOCHS)
+    network = recurrent.train(np.concatenate(inputs, axis=1), np.concatenate(masks, axis=1), np.array(labels, np.float32), HIDDEN, STEPS)
     model = ToxicityModel(lexicon, network, np.zeros(3))
     features = np.concatenate([model.features(*block, without(int(mark))) for block, mark in zip(blocks, marks, strict=True)])
     model.calibration = samples.fit_logistic(features, marks)

@@ -78,15 +78,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, equal for equal bytes in any block.
+class SpanHasher:
+    """64-bit hashes of spans of a block, equal for equal bytes in any block.
 
-    All spans share one running sum of byte times power, so the cost doesn't
-    depend on how they overlap. It picks candidates; equality is checked on bytes.
+    All spans share one running sum of byte times power, so the cost doesn't depend on
+    how they overlap.
     """
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=self.sums[1:])
+        self.scales = _powers(_INVERSE, len(data) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.scales[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span's bytes."""
+    return SpanHasher(data).of(starts, ends)
 
 
 LOWER = np.arange(256, dtype=np.uint8)

@@ -164,6 +164,15 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     )
 
 
+def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold an occurrence of a benchmark window."""
+    keyed = docs.withColumn("__key", F.md5(F.coalesce(F.col(text_col), F.lit(""))))
+    hits = benchmark_hits(keyed.select("__key", F.col(text_col).alias("text")), items, id_col="__key")
+    keys = tables.stored(hits.where("n_hit > 0").select(F.col("id").alias("__key")).distinct(), "contaminated")
+    maybe, others = tables.separate(keyed, keys, "__key")
+    return others.union(maybe.join(keys, "__key", "left_anti").select(*others.columns)).select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from how many items."""
     found = benchmark_hits(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"))

@@ -16,6 +16,7 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 805_306_457)
 CHUNK_BYTES = 1 << 16
 FILTER_BITS = 26
+PIECES_BYTES = 1 << 21
 _POWERS = {}
 
 
@@ -96,7 +97,7 @@ def _pieces(prints, repeated, chunk: int):
                     continue
                 rows += [(mark, len(text), i, text[i : i + chunk].tobytes()) for i in range(0, len(text), chunk)]
                 held += len(text)
-                if held > texts.BLOCK_BYTES:
+                if held > PIECES_BYTES:
                     yield _piece_batch(rows)
                     rows, held = [], 0
             yield _piece_batch(rows)

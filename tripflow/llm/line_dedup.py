@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from tripflow.llm import tables
 
 WINDOW_LINES = 3
-FILTER_BITS = 26
 
 
 def _windows(size: int):
@@ -80,19 +78,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     later = windows.join(firsts, "window").where("key != first_key or at != first_at")
     starts = tables.stored(later.groupBy("key").agg(F.collect_set("at").alias("__starts")).withColumnRenamed("key", "__key"), "later-windows")
 
-    wanted = docs.sparkSession.sparkContext.broadcast(tables.bitmap(starts.select(F.xxhash64("__key").alias("hash")), "hash", FILTER_BITS))
-
-    @F.arrow_udf("boolean")
-    def may_change(hashes: pa.Array) -> pa.Array:
-        return pa.array(tables.in_bitmap(wanted.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
-
     def result(rows: DataFrame, text: Column, removed: Column) -> DataFrame:
         out = [text.alias(x) if x == text_col else F.col(f"`{x}`") for x in docs.columns]
         return rows.select(*out, *([removed.alias(removed_col)] if removed_col else []))
 
-    keyed = docs.withColumn("__key", key).withColumn("__may", may_change(F.xxhash64("__key")))
-    changed = keyed.where("__may").join(starts, "__key", "left").withColumn("__cut", cut(F.col(text_col), F.col("__starts")))
-    return result(changed, F.col("__cut.text"), F.col("__cut.removed")).union(result(keyed.where("not __may"), F.col(text_col), F.lit(0)))
+    affected, others = tables.separate(docs.withColumn("__key", key), starts, "__key")
+    changed = affected.join(starts, "__key", "left").withColumn("__cut", cut(F.col(text_col), F.col("__starts")))
+    return result(changed, F.col("__cut.text"), F.col("__cut.removed")).union(result(others, F.col(text_col), F.lit(0)))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

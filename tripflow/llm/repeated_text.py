@@ -20,12 +20,12 @@ FILTER_BITS = 26
 
 
 def _slide(x: np.ndarray, op, width: int) -> np.ndarray:
-    """``op`` over each run of ``width`` values, a power of two."""
-    x, step = x.copy(), 1
+    """``op`` over the ``width`` values (a power of two) from each place on; the last ones stay as they are."""
+    out, step = x, 1
     while step < width:
-        x[:-step] = op(x[:-step], x[step:])
+        out = op(out[:-step], out[step:])
         step *= 2
-    return x
+    return np.append(out, x[len(out) :])
 
 
 def anchors(data: np.ndarray, spacing: int = SPACING) -> np.ndarray:
@@ -75,8 +75,11 @@ class _Windows:
         whole = texts.mix(hasher.of(low, high + length) + (at - low).astype(np.uint64))
         return cls(rows, low - begins, high - begins, core, whole, begins, hasher)
 
-    def pair(self) -> np.ndarray:
-        return texts.mix(self.core ^ (self.whole << np.uint64(1)))
+
+def _member(core: np.ndarray, whole: np.ndarray, key: pa.Array) -> np.ndarray:
+    """A hash of a core, the text around it and the digest of the text that holds them."""
+    halves = np.frombuffer(b"".join(key.to_pylist()), np.uint64)[::2]
+    return texts.mix(texts.mix(core ^ (whole << np.uint64(1))) ^ halves)
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -88,7 +91,7 @@ def _per_block(column: str, each):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in texts.blocks(batch.column(column), texts.BLOCK_BYTES // 2):
+            for _, _, data, offsets in texts.blocks(batch.column(column)):
                 yield each(data, offsets)
 
     return run
@@ -100,7 +103,7 @@ def _text_keys(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACING) -> DataFrame:
-    """The covered parts of each text: ``key`` (a digest of the text) and ``spans``, which may overlap.
+    """The covered parts of each text: ``key`` (a digest of the text) and ``spans`` (start times 2**32 plus end), which may overlap.
 
     ``source`` has the column ``text``. A part is covered by strings of ``length`` bytes that
     also start elsewhere. Every such string belongs to one anchor, the same in all its copies,
@@ -108,7 +111,8 @@ def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACI
 
     1. An anchor whose core occurs once has no repeated string.
     2. If the text around all strings of an anchor occurs again, they are all repeated.
-    3. Else, near the ends of a common passage, each string is counted by itself.
+    3. Else, near the ends of a common passage, each string is counted by itself. Of equal
+       surroundings, settled by step 2, one copy takes part for the others to meet.
 
     Counts are summed before the shuffle, so that a passage in many texts costs no more than one.
     """
@@ -130,51 +134,51 @@ def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACI
         return pa.record_batch([_signed(x.core[hit]), _signed(x.whole[hit]), keys, pa.array(x.low[hit]), pa.array(x.high[hit])], names=["core", "whole", "key", "low", "high"])
 
     located = tables.stored(source.mapInArrow(_per_block("text", places), "core long, whole long, key binary, low long, high long"), "repeated-cores")
-    wholes = located.groupBy("core", "whole").agg(F.count("*").alias("n"))
+    wholes = located.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("key").alias("key"))
     wholes = tables.stored(wholes, "repeated-wholes")
     mixed = wholes.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("core")
     mixed = tables.stored(wholes.join(mixed, "core"), "mixed-cores")
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = texts.mix(batch.column("core").to_numpy().view(np.uint64) ^ (batch.column("whole").to_numpy().view(np.uint64) << np.uint64(1)))
-            yield pa.record_batch([_signed(pairs)], names=["pair"])
+            core, whole = (batch.column(x).to_numpy().view(np.uint64) for x in ("core", "whole"))
+            yield pa.record_batch([_signed(_member(core, whole, batch.column("key")))], names=["member"])
 
-    unsettled = send(tables.bitmap(mixed.mapInArrow(names, "pair long"), "pair", FILTER_BITS))
+    unsettled = send(tables.bitmap(mixed.mapInArrow(names, "member long"), "member", FILTER_BITS))
 
     def strings(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         x = _Windows.of(data, offsets, length, spacing)
-        hit = np.flatnonzero(tables.in_bitmap(unsettled.value, x.pair()))
-        _, one, copies = np.unique(x.pair()[hit], return_index=True, return_counts=True)
-        hit = hit[one]
+        hit = np.flatnonzero(tables.in_bitmap(shared.value, x.core))
+        keys = _text_keys(data, offsets)
+        hit = hit[tables.in_bitmap(unsettled.value, _member(x.core[hit], x.whole[hit], keys.take(pa.array(x.rows[hit]))))]
         sizes = x.high[hit] - x.low[hit] + 1
-        owner = np.repeat(np.arange(len(hit)), sizes)
-        start = x.low[hit][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        begins = x.begins[hit][owner] + start
-        keys = _text_keys(data, offsets).take(pa.array(x.rows[hit][owner]))
-        return pa.record_batch(
-            [_signed(x.core[hit][owner]), _signed(x.hasher.of(begins, begins + length)), keys, pa.array(start), pa.array(copies[owner])], names=["core", "string", "key", "start", "n"]
-        )
-
-    single = tables.stored(source.mapInArrow(_per_block("text", strings), "core long, string long, key binary, start long, n long"), "single-strings")
-    again = single.groupBy("core", "string").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
+        owner = np.repeat(hit, sizes)
+        start = x.low[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        begins = x.begins[owner] + start
+        return pa.record_batch([_signed(x.core[owner]), _signed(x.hasher.of(begins, begins + length)), keys.take(pa.array(x.rows[owner])), pa.array(start)], names=["core", "string", "key", "start"])
+
+    single = tables.stored(source.mapInArrow(_per_block("text", strings), "core long, string long, key binary, start long"), "single-strings")
+    again = single.groupBy("core", "string").count().where("count > 1").drop("count")
     again = tables.stored(again, "repeated-strings")
-    parts = single.join(again, ["core", "string"]).select("key", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
-    full = located.join(tables.stored(wholes.where("n > 1").drop("n"), "common-wholes"), ["core", "whole"]).select("key", F.col("low").alias("from"), (F.col("high") + length).alias("to"))
-    return full.union(parts).groupBy("key").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
+    def span(first: Column, last: Column) -> Column:
+        return (first * (1 << 32) + last + length).alias("span")
+
+    parts = single.join(again, ["core", "string"]).select("key", span(F.col("start"), F.col("start")))
+    full = located.join(tables.stored(wholes.where("n > 1").select("core", "whole"), "common-wholes"), ["core", "whole"]).select("key", span(F.col("low"), F.col("high")))
+    return full.union(parts).groupBy("key").agg(F.collect_set("span").alias("spans"))
 
-def cut(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
-    """The text without its spans, the number of bytes removed and the number of runs that they form."""
-    kept, end, runs = [], 0, 0
-    for low, high in sorted((x["from"], x["to"]) for x in spans):
-        if low > end or not runs:
-            kept.append(text[end:low])
-            runs += 1
-        end = max(end, high)
-    kept.append(text[end:])
-    out = b"".join(kept)
-    return out, len(text) - len(out), runs
+
+def cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
+    """The text without its spans (start times 2**32 plus end), the bytes removed and the runs they form."""
+    if not len(spans):
+        return text, 0, 0
+    spans = np.sort(spans)
+    starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+    first = np.append(True, starts[1:] > ends[:-1])
+    starts, ends = starts[first], ends[np.append(first[1:], True)]
+    kept = b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)], strict=True))
+    return kept, len(text) - len(kept), len(starts)
 
 
 def remove_repeated_strings(docs: DataFrame, text_col: str = "text", length: int = LENGTH, spacing: int = SPACING) -> DataFrame:
@@ -192,24 +196,19 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text", length: int
     def key(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([_text_keys(data, offsets) for _, _, data, offsets in texts.blocks(column)] or [pa.array([], pa.binary())])
 
-    wanted = docs.sparkSession.sparkContext.broadcast(tables.bitmap(spans.select(F.xxhash64("__key").alias("hash")), "hash", FILTER_BITS))
-
-    @F.arrow_udf("boolean")
-    def may_change(hashes: pa.Array) -> pa.Array:
-        return pa.array(tables.in_bitmap(wanted.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
-
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def remove(column: pa.Array, found: pa.Array) -> pa.Array:
-        done = [cut(x.as_py().encode(), y.as_py() or []) for x, y in zip(column, found, strict=True)]
+        none = np.empty(0, np.int64)
+        done = [cut(x.as_py().encode(), y.values.to_numpy() if y.is_valid else none) for x, y in zip(column, found, strict=True)]
         return pa.StructArray.from_arrays([pa.array([x[i] for x in done], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))], ["kept", "n_removed", "n_spans"])
 
     def result(rows: DataFrame, kept: Column, removed: Column, runs: Column) -> DataFrame:
         return rows.select(*[F.col(f"`{x}`") for x in docs.columns], kept.alias("kept"), F.octet_length(text).cast("long").alias("n_bytes"), removed.alias("n_removed"), runs.alias("n_spans"))
 
-    keyed = docs.withColumn("__key", key(text)).withColumn("__may", may_change(F.xxhash64("__key")))
-    changed = keyed.where("__may").join(spans, "__key", "left").withColumn("__cut", remove(text, F.col("spans")))
+    affected, others = tables.separate(docs.withColumn("__key", key(text)), spans, "__key")
+    changed = affected.join(spans, "__key", "left").withColumn("__cut", remove(text, F.col("spans")))
     none = F.lit(0).cast("long")
-    return result(changed, F.col("__cut.kept"), F.col("__cut.n_removed"), F.col("__cut.n_spans")).union(result(keyed.where("not __may"), text.cast("binary"), none, none))
+    return result(changed, F.col("__cut.kept"), F.col("__cut.n_removed"), F.col("__cut.n_spans")).union(result(others, text.cast("binary"), none, none))
 
 
 def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

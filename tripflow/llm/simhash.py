@@ -167,6 +167,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return marks.join(named, "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, null first.
+
+    Rows that share this id stand in the order of their digests, and of equal rows one stays.
+    """
+    digest = F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(F.col(text_col), F.lit(""))))
+    keyed = docs.withColumn("__key", digest)
+    groups = near_duplicates(keyed.select(F.struct(F.col(id_col).alias("id"), "__key").alias("id"), F.col(text_col).alias("text")), "id", "text")
+    copies = groups.groupBy("id", (F.col("id") != F.col("component_id")).alias("__goes")).count().where("__goes or count > 1")
+    copies = tables.stored(copies.select(F.col("id.__key").alias("__key"), "__goes"), "simhash-copies")
+    maybe, others = tables.separate(keyed, copies, "__key")
+    checked = maybe.join(copies, "__key", "left")
+    once = checked.where("not __goes").dropDuplicates(["__key"])
+    return others.select(*docs.columns).union(checked.where("__goes is null").select(*docs.columns)).union(once.select(*docs.columns))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near duplicates."""
     found = near_duplicates(tables.read(spark, data_dir, "documents"))

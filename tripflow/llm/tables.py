@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import run_dir
 
-ROW_ID = "__row"
+KEY_BITS = 26
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,8 +43,8 @@ def bitmap(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
         .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("mask"))
     )
     out = np.zeros(1 << (bits - 6), np.int64)
-    found = words.toPandas()
-    out[found["word"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64)
+    found = words.toArrow()
+    out[found["word"].to_numpy()] = found["mask"].to_numpy()
     return out.view(np.uint64)
 
 
@@ -52,3 +53,19 @@ def in_bitmap(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = int(len(filter_words)).bit_length() - 1 + 6
     place = hashes >> np.uint64(64 - bits)
     return (filter_words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def separate(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``column`` may be among ``keys`` and those where it surely isn't.
+
+    Wide rows that no key concerns are then passed on where they are read, and only the
+    others are shuffled for a join. The executors get a filter of 2**KEY_BITS bits.
+    """
+    wanted = rows.sparkSession.sparkContext.broadcast(bitmap(keys.select(F.xxhash64(column).alias("hash")), "hash", KEY_BITS))
+
+    @F.arrow_udf("boolean")
+    def may_be_there(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(wanted.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    marked = rows.withColumn("__there", may_be_there(F.xxhash64(column)))
+    return marked.where("__there").drop("__there"), marked.where("not __there").drop("__there")

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+#: Arrays of eight bytes for each byte of a block then fit in a core's cache.
+BLOCK_BYTES = 1 << 17
 
 
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -29,8 +30,8 @@ def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
-def strings(column: pa.Array, most: int = BLOCK_BYTES // 2) -> Iterator[tuple[int, int, list[str]]]:
-    """Yield (first row, end row, texts) by the same blocks."""
+def strings(column: pa.Array, most: int = 8 * BLOCK_BYTES) -> Iterator[tuple[int, int, list[str]]]:
+    """Yield (first row, end row, texts) over larger blocks."""
     for first, end, data, offsets in blocks(column, most):
         block = data.tobytes()
         yield first, end, [str(block[a:b], "utf-8") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
@@ -65,10 +66,16 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+_KEPT_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    kept = _KEPT_POWERS.get(base)
+    if kept is None or len(kept) < count:
+        kept = np.full(max(count, BLOCK_BYTES + 1), base, np.uint64)
+        kept[0] = 1
+        kept = _KEPT_POWERS[base] = np.multiply.accumulate(kept)
+    return kept[:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

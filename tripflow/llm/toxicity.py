@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        found = [sent.value.scores(data, offsets) for _, _, data, offsets in texts.blocks(column, texts.BLOCK_BYTES // 2)]
+        found = [sent.value.scores(data, offsets) for _, _, data, offsets in texts.blocks(column)]
         return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     return docs.withColumn(score_col, score(F.col(text_col)))

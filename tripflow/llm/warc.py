@@ -18,7 +18,6 @@ from tripflow.llm import tables
 FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 1 << 24
 LEAST_REVISIT_BYTES = 1000
-FILTER_BITS = 26
 
 #: The seekable format: a skippable frame at the end lists the sizes of the frames before it.
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -145,28 +144,21 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     id is stored and the others refer to it; of rows that also share this id, one is stored.
     Null html is an empty payload; a null id is the smallest. An empty table gives no archive.
     """
-    spark = pages.sparkSession
     payload = F.coalesce(F.col(html_col), F.lit(""))
     source = pages.select(
         F.monotonically_increasing_id().alias("number"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).cast("long").alias("size")
     )
     repeated = source.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest", "size").agg(F.count("*").alias("n"), F.max("id").alias("response")).where("n > 1 and response is not null")
     repeated = tables.stored(repeated.drop("n"), "repeated-payloads")
-    wanted = spark.sparkContext.broadcast(tables.bitmap(repeated.select(F.xxhash64("digest").alias("hash")), "hash", FILTER_BITS))
-
-    @F.arrow_udf("boolean")
-    def may_repeat(hashes: pa.Array) -> pa.Array:
-        return pa.array(tables.in_bitmap(wanted.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
-
-    marked = source.withColumn("may", may_repeat(F.xxhash64("digest")))
-    # of rows with the response's own id, the first one in the table is the response
-    shared = marked.where("may").drop("may").join(repeated, ["digest", "size"], "left")
+    shared, others = tables.separate(source, repeated, "digest")
+    shared = shared.join(repeated, ["digest", "size"], "left")
     stored = F.col("response").isNull() | F.col("id").eqNullSafe(F.col("response"))
     shared = shared.withColumn("html", F.when(stored, F.col("html")))
+    # of rows with the response's own id, the first one in the table is the response
     firsts = shared.where("id <=> response").groupBy("digest", "size").agg(F.min("number").alias("first"))
     shared = shared.join(firsts, ["digest", "size"], "left").withColumn("response", F.when(~F.col("first").eqNullSafe(F.col("number")), F.col("response")))
     columns = ["number", "id", "url", "html", "digest", "size", F.col("response").cast("string").alias("response")]
-    rows = marked.where("not may").withColumn("response", F.lit(None).cast("string")).select(*columns).union(shared.select(*columns))
+    rows = others.withColumn("response", F.lit(None).cast("string")).select(*columns).union(shared.select(*columns))
 
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = "archive binary, records array<struct<record_id: string, frame: int, offset: int, length: int>>"

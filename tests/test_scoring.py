@@ -113,14 +113,13 @@ MOMENTS = [
 ]
 
 
-@pytest.mark.parametrize("strategy", ["expand", "running"])
 @pytest.mark.parametrize("mode", ["aligned", "literal"])
-def test_batch_scoring_equals_single_moment(spark, trips, mode, strategy):
+def test_batch_scoring_equals_single_moment(spark, trips, mode):
     from tripflow.operators import contexts as cx
     from tripflow.operators import scoring as sc
 
     contexts = spark.createDataFrame([(i, dt.datetime.fromisoformat(m)) for i, m in enumerate(MOMENTS)], "k int, as_of timestamp_ntz")
-    sums = cx.context_sums(trips, contexts, ["k"], 10, mode, strategy=strategy)
+    sums = cx.context_sums(trips, contexts, ["k"], 10, mode)
     batch = sc.blends_from_sums(sums).withColumnRenamed("_key_k", "k").collect()
     by_key = {}
     for r in batch:

@@ -14,10 +14,11 @@ def parse_timestamp(text: Column) -> Column:
     """Trip timestamp text to a wall-clock ``timestamp_ntz``.
 
     The extract writes ``YYYY-MM-DD HH:MM:SS+00:00``; the offset is dropped and
-    the written date and time kept. Unreadable or null text gives null, never
-    an error (``try_cast`` under ANSI mode).
+    the written date and time kept. Text of another form, such as a date alone,
+    and null give null, never an error (``try_cast`` under ANSI mode).
     """
-    return text.try_cast("timestamp_ntz")
+    stated = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?$")
+    return F.when(stated, F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def as_ntz(value) -> Column:

@@ -4,24 +4,16 @@ Scoring a single moment is one conditional aggregation over the trips
 (``scoring.cohort_sums``). A batch of driver requests has as many moments as
 requests, and re-scanning the trips per moment does not scale. Instead the
 trips are first reduced to cubes whose size is bounded by zones x calendar,
-not by trip volume:
+and the moments to the calendar values that their cohorts depend on:
 
-* ``running``: per (zone, hour), running sums over a dense calendar of
-  dates, so that the sum over any run of whole days is the difference of
-  two rows;
-* ``fine``: sums per (zone, date, hour, exact start) for the two boundary
-  days of each recent window, where only part of the hour qualifies;
-* ``month_weekday`` and ``same_day`` cubes: sums per (zone, year, month,
-  weekday) and (zone, year, month, day of month).
+* the whole days of the recent window depend on (date, hour);
+* its two boundary days need the exact time as well;
+* the earlier-year cohorts depend on (year, month, weekday) and (year, month, day).
 
-Each moment (context) then joins the cubes on equality keys: the whole days
-of its recent window come from two rows of the running sums per zone (the
-day before ``as_of`` minus the cutoff day), the boundary days from the fine
-cube, and the earlier-year cohorts join on (month, weekday) or (month, day)
-and keep earlier years. All joins are equi-joins on small keys; per context
-the fan-out is a few rows per zone, independent of trip volume and of the
-window length. The dense calendar is zones x 24 x days, bounded by the
-calendar, not by the trips.
+Each cohort is summed once per value and zone, by equality joins, and the
+moments then pick up the sums of their values. Adding requests to a batch
+adds no work before that last step, and every sum adds up the trips
+themselves, whatever the size of the batch.
 
 The result has the same wide layout as ``scoring.cohort_sums`` with the
 context's key columns in front, so the blend and final-potential steps are
@@ -30,12 +22,11 @@ shared with single-moment scoring.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators import cohorts as co
 from tripflow.functions import time as tf
-from tripflow.session import shared_dir
 
 _SUMS = ["n", "paid", "secs"]
 
@@ -104,12 +95,6 @@ def context_frame(contexts: DataFrame, keys: list[str], weeks: int, weekday_mode
     )
 
 
-# Below this many (context, window day) pairs the recent window is expanded
-# day by day and joined to the hourly cube; above it, running sums over a
-# dense calendar keep the per-context work at a few rows per zone.
-EXPAND_BUDGET = 500_000
-
-
 def context_sums(
     trips: DataFrame | None,
     contexts: DataFrame,
@@ -117,7 +102,6 @@ def context_sums(
     weeks: int = co.DEFAULT_WEEKS,
     weekday_mode: str = "aligned",
     cube: DataFrame | None = None,
-    strategy: str = "auto",
     cubes: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Per context and zone, the cohort sums of ``scoring.cohort_sums``.
@@ -125,72 +109,47 @@ def context_sums(
     ``contexts`` has the key columns and ``as_of`` (timestamp_ntz). Pass a
     precomputed ``cube`` (from ``trip_cube``), or its ``history_cubes``, to
     score many batches of contexts against the same history without
-    re-reading or re-aggregating the trips.
-    ``strategy`` picks how the whole days of the recent window are summed:
-    'expand' joins every window day to the hourly cube (cheap for few
-    contexts), 'running' differences running sums (bounded per context,
-    for large batches), 'auto' chooses by ``EXPAND_BUDGET``. Columns of the
-    result: the keys renamed ``_key_<k>``, name, and n_/paid_/secs_ for each
-    cohort.
+    re-reading or re-aggregating the trips. Columns of the result: the keys
+    renamed ``_key_<k>``, name, and n_/paid_/secs_ for each cohort.
     """
     if weeks < 1:
         raise ValueError("batch scoring needs a lookback of at least one week")
     ctx = context_frame(contexts, keys, weeks, weekday_mode)
-    if strategy == "auto":
-        pairs = ctx.count() * (7 * weeks - 1)
-        strategy = "expand" if pairs <= EXPAND_BUDGET else "running"
-    if strategy not in ("expand", "running"):
-        raise ValueError(f"unknown strategy: {strategy!r}")
-    if cubes is not None:
-        cube = cubes["fine"]
-    elif cube is None:
-        if trips is None:
-            raise ValueError("give the trips, their cube or its aggregates")
-        cube = trip_cube(trips)
-        if strategy == "running":
-            # Read by several branches and by the calendar bounds: compute
-            # it once and cut the trips' lineage.
-            shared_dir(trips.sparkSession)
-            cube = cube.checkpoint(eager=True)
-    kcols = [F.col(k).alias(f"_key_{k}") for k in keys]
-    knames = [f"_key_{k}" for k in keys]
-
     if cubes is None:
+        if cube is None:
+            if trips is None:
+                raise ValueError("give the trips, their cube or its aggregates")
+            cube = trip_cube(trips)
         cubes = history_cubes(cube)
-    hourly = cubes["hourly"]
-    if strategy == "expand":
-        recent_mid = _whole_days_expanded(ctx, hourly, kcols, knames)
-    else:
-        recent_mid = _whole_days_running(ctx, hourly, kcols, knames)
-    edge_days = ctx.select(
-        *kcols,
-        F.col("_a_h").alias("h"),
-        "as_of",
-        "_cut",
-        F.explode(F.array_distinct(F.array("_cut_d", "_a_d"))).alias("d"),
-    )
-    recent_edge = (
-        edge_days.join(cube, ["d", "h"])
-        .where(F.col("ts").between(F.col("_cut"), F.col("as_of")))
-        .select(*knames, "name", *_SUMS)
-    )
-    recent = recent_mid.unionByName(recent_edge).withColumn("cohort", F.lit("recent"))
-
-    by_weekday = cubes["by_weekday"]
-    by_day = cubes["by_day"]
 
-    def earlier_years(cube_k: DataFrame, k_col: str, cohort: str) -> DataFrame:
-        probe = ctx.select(*kcols, F.col("_m").alias("m"), F.col(k_col).alias("k"), "_y")
-        return (
-            probe.join(cube_k, ["m", "k"])
-            .where(F.col("y") < F.col("_y"))
-            .select(*knames, "name", *_SUMS)
-            .withColumn("cohort", F.lit(cohort))
-        )
-
-    parts = recent.unionByName(earlier_years(by_weekday, "_wd", "month_weekday")).unionByName(
-        earlier_years(by_day, "_dom", "same_day")
+    whole_days = _per_value(
+        ctx.select("_a_d", "_a_h", "_cut_d").distinct().withColumns(
+            {"h": F.col("_a_h"), "d": F.explode(F.sequence(F.date_add("_cut_d", 1), F.date_sub("_a_d", 1)))}
+        ),
+        cubes["hourly"], ["d", "h"], F.lit(True), ["_a_d", "_a_h"],
+    )
+    boundary_days = _per_value(
+        ctx.select("as_of", "_a_h", "_cut", "_cut_d", "_a_d").distinct().withColumns(
+            {"h": F.col("_a_h"), "d": F.explode(F.array_distinct(F.array("_cut_d", "_a_d")))}
+        ),
+        cubes["fine"], ["d", "h"], F.col("ts").between(F.col("_cut"), F.col("as_of")), ["as_of"],
     )
+    earlier = F.col("y") < F.col("_y")
+    by_weekday = ctx.select("_y", "_m", "_wd").distinct().withColumns({"m": F.col("_m"), "k": F.col("_wd")})
+    by_day = ctx.select("_y", "_m", "_dom").distinct().withColumns({"m": F.col("_m"), "k": F.col("_dom")})
+    month_weekday = _per_value(by_weekday, cubes["by_weekday"], ["m", "k"], earlier, ["_y", "_m", "_wd"])
+    same_day = _per_value(by_day, cubes["by_day"], ["m", "k"], earlier, ["_y", "_m", "_dom"])
+
+    moments = ctx.drop(*keys).distinct()
+    parts = None
+    for cohort, sums, on in (
+        ("recent", whole_days, ["_a_d", "_a_h"]),
+        ("recent", boundary_days, ["as_of"]),
+        ("month_weekday", month_weekday, ["_y", "_m", "_wd"]),
+        ("same_day", same_day, ["_y", "_m", "_dom"]),
+    ):
+        part = moments.join(sums, on).select("as_of", "name", *_SUMS, F.lit(cohort).alias("cohort"))
+        parts = part if parts is None else parts.unionByName(part)
     aggs = []
     for c in co.COHORTS:
         inside = F.col("cohort") == c
@@ -200,65 +159,10 @@ def context_sums(
             F.when(n > 0, F.sum(F.when(inside, F.col("paid")))).alias(f"paid_{c}"),
             F.when(n > 0, F.sum(F.when(inside, F.col("secs")))).alias(f"secs_{c}"),
         ]
-    sums = parts.groupBy(*knames, "name").agg(*aggs)
-    # Running-sum differences can cancel to zero trips; such zones have no
-    # trip in any cohort of that context.
-    return sums.where(sum((F.col(f"n_{c}") for c in co.COHORTS), F.lit(0)) > 0)
-
-
-def _whole_days_expanded(ctx: DataFrame, hourly: DataFrame, kcols: list[Column], knames: list[str]) -> DataFrame:
-    """Sums over the days strictly inside each window, one join row per day."""
-    interior = ctx.select(
-        *kcols, F.col("_a_h").alias("h"), F.explode(F.sequence(F.date_add("_cut_d", 1), F.date_sub("_a_d", 1))).alias("d")
-    )
-    return interior.join(hourly, ["d", "h"]).select(*knames, "name", *_SUMS)
-
-
-def _whole_days_running(ctx: DataFrame, hourly: DataFrame, kcols: list[Column], knames: list[str]) -> DataFrame:
-    """Sums over the days strictly inside each window as running-sum differences.
+    sums = parts.groupBy("as_of", "name").agg(*aggs)
+    return ctx.select("as_of", *[F.col(k).alias(f"_key_{k}") for k in keys]).join(sums, "as_of").drop("as_of")
 
-    The running sum at the day before as_of minus the one at the cutoff day,
-    both clamped to the calendar (a day before it contributes nothing). The
-    calendar covers the trips' dates within the span the contexts probe, at
-    the hours the contexts ask for.
-    """
-    span = ctx.agg(
-        F.min("_cut_d").alias("lo"),
-        F.max(F.date_sub("_a_d", 1)).alias("hi"),
-        F.sort_array(F.collect_set("_a_h")).alias("hours"),
-    )
-    trip_span = hourly.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    first_day = F.greatest(span.select("lo").scalar(), trip_span.select("lo").scalar())
-    last_day = F.least(span.select("hi").scalar(), trip_span.select("hi").scalar())
-    running = _running_sums(hourly, first_day, last_day, span.select("hours").scalar())
-    probe = ctx.select(*kcols, F.col("_a_h").alias("h"), "_a_d", "_cut_d")
-    upper = probe.withColumn("d", F.least(F.date_sub("_a_d", 1), last_day)).join(running, ["h", "d"])
-    lower = probe.withColumn("d", F.least(F.col("_cut_d"), last_day)).join(running, ["h", "d"])
-    return upper.select(*knames, "name", *_SUMS).unionByName(
-        lower.select(*knames, "name", *[(-F.col(c)).alias(c) for c in _SUMS])
-    )
 
-
-def _running_sums(hourly: DataFrame, first_day: Column, last_day: Column, hours: Column) -> DataFrame:
-    """Per (zone, hour), running n/paid/secs over every date of the calendar.
-
-    Every zone gets every (date, hour) of the calendar so that a probe at any
-    calendar date finds its row; rows of trips before ``first_day`` are
-    folded into the first date.
-    """
-    dense = (
-        hourly.select("name")
-        .distinct()
-        .select("name", F.explode(hours).alias("h"))
-        .select("name", "h", F.explode(F.sequence(first_day, F.greatest(first_day, last_day))).alias("d"))
-        .where(F.col("d") <= last_day)
-    )
-    clamped = (
-        hourly.where(F.col("d") <= last_day)
-        .withColumn("d", F.greatest(F.col("d"), first_day))
-        .groupBy("name", "h", "d")
-        .agg(*_sum_cols())
-    )
-    filled = dense.join(clamped, ["name", "h", "d"], "left").na.fill(0, subset=_SUMS)
-    w = Window.partitionBy("name", "h").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select("name", "h", "d", *[F.sum(c).over(w).alias(c) for c in _SUMS])
+def _per_value(values: DataFrame, cube: DataFrame, on: list[str], condition: Column, by: list[str]) -> DataFrame:
+    """Sums per distinct calendar value (``by``) and zone over the cube rows it selects."""
+    return values.join(cube, on).where(condition).groupBy(*by, "name").agg(*_sum_cols())

@@ -34,9 +34,6 @@ DEFAULT_CELL_DEG = 0.005
 _EPS = 1e-9
 # Above this many cells the index is joined by shuffle instead of broadcast.
 MAX_BROADCAST_CELLS = 500_000
-# Coordinates beyond this magnitude can lie in no zone and are left out
-# before the cell number is computed.
-_COORD_LIMIT = 1e6
 
 EDGE_TYPE = "struct<x1:double,y1:double,x2:double,y2:double>"
 
@@ -183,7 +180,7 @@ def compiled_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> Data
 
 
 def _cell_of(v: Column, cell_deg: float) -> Column:
-    usable = v.between(-_COORD_LIMIT, _COORD_LIMIT)
+    usable = ~F.isnan(v) & (F.abs(v) < float("inf"))
     return F.when(usable, F.floor(v / float(cell_deg)))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import time as tf
@@ -13,6 +15,8 @@ from tripflow.sources import tables
 from tripflow.sources.geojson import load_neighborhoods as parse_zones
 from tripflow.sources.geojson import unreadable_features
 
+log = logging.getLogger(__name__)
+
 
 def zone_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per zone: trips, time span, money, overall rates and centre."""
@@ -51,7 +55,13 @@ def zone_hour_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood with its geometry as uniform nested coordinate arrays."""
+    """Each neighbourhood with its geometry as uniform nested coordinate arrays.
+
+    Neighbourhoods whose geometry cannot be read are logged as a warning.
+    """
+    unreadable = neighborhood_geometry_problems(spark, data_dir)
+    if count := unreadable.count():
+        log.warning("%d neighbourhoods have no readable geometry, the first ones: %s", count, unreadable.limit(10).collect())
     return parse_zones(tables.neighborhoods(spark, data_dir))
 
 
@@ -94,5 +104,5 @@ def taxi_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("trip_total").alias("total_paid"),
         F.sum("trip_seconds").alias("total_seconds"),
     )
-    total = F.sum("n_trips").over(Window.partitionBy())
+    total = per_taxi.agg(F.sum("n_trips").alias("total")).scalar()
     return per_taxi.withColumn("share", F.col("n_trips") / total)

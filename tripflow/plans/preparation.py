@@ -7,13 +7,13 @@ folder and run one job each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schema
 from tripflow.operators import cleaning, spatial
 from tripflow.operators.cohorts import normalize_trips as normalize
-from tripflow.session import shared_dir
+from tripflow.session import run_dir
 from tripflow.sources import tables
 from tripflow.sources.files import write_parquet
 
@@ -33,7 +33,7 @@ def prepare(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.DEFAULT_
     """
     schema.require_columns(raw, schema.REQUIRED_TRIP_COLUMNS, "raw trips")
     schema.require_columns(zones, schema.REQUIRED_ZONE_COLUMNS, "zones")
-    zoned = spatial.spatial_join(deduplicated(raw), zones.select("cartodb_id", "name", "geometry"))
+    zoned = spatial.spatial_join(deduplicated(raw), zones.select("cartodb_id", "name", "geometry"), cell_deg=cell_deg)
     return zoned.select(*PREPARED_COLUMNS)
 
 
@@ -66,15 +66,16 @@ def reject_reasons(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.D
     )
     early = staged.where(F.col("reason").isNotNull())
     complete = staged.where(F.col("reason").isNull()).drop("reason")
-    # The first sequence per key comes from an aggregation (partial per task)
-    # joined back on the key, so a key repeated on a third of all rows is
-    # split by adaptive skew-join handling instead of landing in one window.
-    firsts_seq = complete.groupBy("unique_key").agg(F.min("ingest_seq").alias("_first"))
-    ranked = complete.join(firsts_seq, "unique_key")
-    dupes = ranked.where(F.col("ingest_seq") > F.col("_first")).drop("_first").withColumn(
-        "reason", F.lit("duplicate_key")
-    )
-    firsts = ranked.where(F.col("ingest_seq") == F.col("_first")).drop("_first")
+    # The first sequence of each repeated key is aggregated (partial per task)
+    # and stored. Both sides of the join back are then plain tables, which lets
+    # adaptive execution split a key that holds a third of all rows.
+    repeated = complete.groupBy("unique_key").agg(F.min("ingest_seq").alias("_first"), F.count("*").alias("_n"))
+    path = run_dir(raw.sparkSession, "repeated_keys")
+    write_parquet(repeated.where("_n > 1").drop("_n"), path)
+    ranked = complete.join(raw.sparkSession.read.parquet(path), "unique_key", "left")
+    later = F.coalesce(F.col("ingest_seq") > F.col("_first"), F.lit(False))
+    dupes = ranked.where(later).drop("_first").withColumn("reason", F.lit("duplicate_key"))
+    firsts = ranked.where(~later).drop("_first")
     outside = (
         spatial.zone_match_count(firsts, zones.select("cartodb_id", "name", "geometry"), cell_deg=cell_deg)
         .where(F.col("n_zones") == 0)
@@ -94,7 +95,7 @@ def prepare_trips(spark: SparkSession, data_dir: str, output_path: str | None =
     partial files, and a rerun overwrites the folder with one complete copy.
     Returns the published table as read back.
     """
-    path = output_path or shared_dir(spark, "prepared_trips")
+    path = output_path or run_dir(spark, "prepared_trips")
     write_parquet(prepared(spark, data_dir), path)
     return spark.read.parquet(path).select(*PREPARED_COLUMNS)
 
@@ -166,7 +167,7 @@ def rejected_trips(spark: SparkSession, data_dir: str, quarantine_path: str | No
     All raw columns and the reason are written to the quarantine folder; the
     result is read back from it.
     """
-    path = quarantine_path or shared_dir(spark, "rejected_trips")
+    path = quarantine_path or run_dir(spark, "rejected_trips")
     rejects = reject_reasons(tables.raw_trips(spark, data_dir), tables.neighborhoods(spark, data_dir))
     write_parquet(rejects, path)
     return spark.read.parquet(path).select("ingest_seq", "unique_key", "reason")
@@ -195,5 +196,5 @@ def company_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_zones") > 0
     )
     counts = value_counts(zoned, "company", keep_null=True).withColumnRenamed("count", "n_trips")
-    total = F.sum("n_trips").over(Window.partitionBy())
+    total = counts.agg(F.sum("n_trips").alias("total")).scalar()
     return counts.withColumn("share", F.col("n_trips") / total)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from tripflow.functions import time as tf
 from tripflow.operators import cohorts as co
 from tripflow.operators import scoring, travel
 from tripflow.plans.preparation import typed
-from tripflow.plans.recommendation import DEFAULT_AS_OF
-from tripflow.session import shared_dir
+from tripflow.plans.recommendation import DEFAULT_AS_OF, answer_requests, matched_requests
+from tripflow.session import run_dir, shared_dir
 from tripflow.sources import catalog, files, tables
 
+log = logging.getLogger(__name__)
+
 EXPORT_START = "2020-11-01 00:00:00"
 EXPORT_END = "2023-11-01 00:00:00"
 
@@ -38,7 +42,7 @@ def export_trip_range(
     output_path: str | None = None,
 ) -> DataFrame:
     """Export raw trips in a time range to CSV; returns the rows read back."""
-    path = output_path or shared_dir(spark, "exports", "trip_range")
+    path = output_path or run_dir(spark, "trip_range")
     raw = tables.raw_trips(spark, data_dir)
     export_range(raw, start, end, path)
     return files.read_csv(spark, path, raw.schema, null_tokens=())
@@ -48,13 +52,16 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported trip CSV folder with the raw trip schema.
 
     The header must name every required column. Missing-value tokens become
-    null and fields that do not fit their type become null; use
-    ``trip_csv_misfits`` to count those.
+    null and fields that do not fit their type become null; how many of them
+    each column has is logged as a warning.
     """
     header = files.csv_header_columns(spark, path)
     missing = [c for c in schema.REQUIRED_TRIP_COLUMNS if c not in header]
     if missing:
         raise schema.MissingColumnsError(f"CSV header lacks required columns: {', '.join(missing)}")
+    misfits = files.count_misfits(spark, path, schema.RAW_TRIP_SCHEMA).where("n_misfit > 0").collect()
+    if misfits:
+        log.warning("%s: fields that do not fit their type: %s", path, {x.column_name: x.n_misfit for x in misfits})
     return files.read_csv(spark, path, schema.RAW_TRIP_SCHEMA)
 
 
@@ -100,7 +107,7 @@ def read_months(spark: SparkSession, path: str, as_of=None, weeks: int = co.DEFA
 
 def publish_trips_by_month(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Publish typed trips by year and month; rows written per partition."""
-    path = output_path or shared_dir(spark, "published", "trips_by_month")
+    path = output_path or run_dir(spark, "trips_by_month")
     publish_by_month(typed(spark, data_dir), path)
     return spark.read.parquet(path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -174,6 +181,7 @@ def score_published(
     weeks: int = co.DEFAULT_WEEKS,
     horizon: int = scoring.DEFAULT_HORIZON,
     literal: bool = False,
+    weights: dict[str, float] | None = None,
 ) -> DataFrame:
     """Score zones from the month-partitioned published trips.
 
@@ -185,4 +193,22 @@ def score_published(
     weekday_mode, duration_mode = ("literal", "first_token") if literal else ("aligned", "full")
     trips = read_months(spark, months_path, as_of, weeks)
     tt = travel.travel_times(routes, origin, duration_mode)
-    return scoring.score_zones(trips, tt, as_of, weeks, horizon, weekday_mode)
+    return scoring.score_zones(trips, tt, as_of, weeks, horizon, weekday_mode, weights)
+
+
+def recommend_published(
+    spark: SparkSession,
+    months_path: str,
+    requests: DataFrame,
+    zones: DataFrame,
+    routes: DataFrame,
+    weeks: int = co.DEFAULT_WEEKS,
+    weights: dict[str, float] | None = None,
+) -> DataFrame:
+    """Answer a batch of driver requests from the published trips.
+
+    Any number of batches can be answered from one published table; none of
+    them prepares raw trips again.
+    """
+    matched = matched_requests(requests, zones)
+    return answer_requests(read_months(spark, months_path), matched, routes, weeks, weights=weights)

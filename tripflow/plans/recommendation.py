@@ -47,12 +47,15 @@ def zone_scores(
     weeks: int = co.DEFAULT_WEEKS,
     horizon: int = scoring.DEFAULT_HORIZON,
     literal: bool = False,
+    weights: dict[str, float] | None = None,
 ) -> DataFrame:
-    """Score every zone for an origin and moment (corrected or literal mode)."""
+    """Score every zone for an origin and moment (corrected or literal mode).
+
+    ``weights`` are those of the cohorts in both blends, by cohort name."""
     weekday_mode, duration_mode = _mode(literal)
     trips = typed(spark, data_dir)
     tt = travel.travel_times(tables.route_responses(spark, data_dir), _origin(spark, data_dir, origin), duration_mode)
-    return scoring.score_zones(trips, tt, as_of, weeks, horizon, weekday_mode)
+    return scoring.score_zones(trips, tt, as_of, weeks, horizon, weekday_mode, weights)
 
 
 def score_zones(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -153,10 +156,11 @@ def batch_blends(
     weekday_mode: str,
     cube: DataFrame | None = None,
     cubes: dict[str, DataFrame] | None = None,
+    weights: dict[str, float] | None = None,
 ) -> DataFrame:
     """Blends per context and zone; keys come back under their own names."""
     sums = cx.context_sums(trips, contexts, keys, weeks, weekday_mode, cube=cube, cubes=cubes)
-    blends = scoring.blends_from_sums(sums)
+    blends = scoring.blends_from_sums(sums, weights)
     return blends.withColumnsRenamed({f"_key_{k}": k for k in keys})
 
 
@@ -202,10 +206,17 @@ def hourly_recommendation_grid(
     return best.select("origin", "hour", "name", "final_potential")
 
 
+def _name_key(name: str) -> Column:
+    """A zone name without case and surrounding white space of any kind."""
+    return F.lower(F.regexp_replace(F.col(name), r"(?U)^\s+|\s+$", ""))
+
+
 def zone_name_lookup(zones: DataFrame) -> DataFrame:
     """Zone names keyed by their case- and space-insensitive form (broadcast
-    when within ``MAX_BROADCAST_ZONES``)."""
-    names = zones.select(F.col("name").alias("origin"), F.lower(F.trim("name")).alias("_match")).dropDuplicates(["_match"])
+    when within ``MAX_BROADCAST_ZONES``). Of names that agree in it, the one
+    with the smallest cartodb_id counts."""
+    first = F.min_by("name", "cartodb_id").alias("origin")
+    names = zones.groupBy(_name_key("name").alias("_match")).agg(first)
     return bounded_broadcast(names, MAX_BROADCAST_ZONES)
 
 
@@ -217,7 +228,7 @@ def matched_requests(requests: DataFrame, zones: DataFrame | None = None, lookup
     """
     distinct = requests.dropDuplicates(["request_id"])
     names = lookup if lookup is not None else zone_name_lookup(zones)
-    return distinct.join(names, F.lower(F.trim(F.col("origin_name"))) == F.col("_match")).drop("_match")
+    return distinct.join(names, _name_key("origin_name") == F.col("_match")).drop("_match")
 
 
 def answer_requests(
@@ -229,6 +240,7 @@ def answer_requests(
     cube: DataFrame | None = None,
     cubes: dict[str, DataFrame] | None = None,
     matrix: DataFrame | None = None,
+    weights: dict[str, float] | None = None,
 ) -> DataFrame:
     """The best zone for each matched request (origin, requested_at, horizon).
 
@@ -240,7 +252,7 @@ def answer_requests(
     """
     weekday_mode, duration_mode = _mode(literal)
     moments = requests.select(F.col("requested_at").alias("as_of"), F.col("requested_at").alias("moment"))
-    blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode, cube=cube, cubes=cubes)
+    blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode, cube=cube, cubes=cubes, weights=weights)
     if matrix is None:
         matrix = travel.travel_matrix(routes, duration_mode)
     matrix = matrix.select("origin", F.col("destination").alias("name"), "travel_minutes")

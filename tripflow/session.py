@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +13,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
     Jobs that write intermediate or output tables without an explicit path put
     them here. The directory comes from ``spark.checkpoint.dir`` (or
-    ``SparkContext.setCheckpointDir``). On a local master with no setting, a
-    fresh temporary folder is taken and registered; on a cluster the setting
-    is required, because a machine-local folder is not visible to executors.
+    ``SparkContext.setCheckpointDir``). Without that setting, a folder in the
+    warehouse is taken and registered, as all executors can see that too.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "set spark.checkpoint.dir to a shared folder; "
-                    "jobs write their work tables there"
-                )
-            base = tempfile.mkdtemp(prefix="tripflow-")
+            base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
     path = base.rstrip("/")

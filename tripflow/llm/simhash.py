@@ -70,29 +70,30 @@ GENERATOR = 0b101011100011
 LENGTH = 23
 
 
-@cache
-def _code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By syndrome: the error of at most 3 bits, and the errors of 4 bits (-1 where there are none).
-
-    The third table is the syndrome of each 23-bit word.
-    """
-    words = np.arange(1 << LENGTH, dtype=np.int32)
-    syndromes = words.copy()
+def _syndromes(words: np.ndarray) -> np.ndarray:
+    """The remainders of 23-bit words by the generator: 0 for codewords, and the same for the same error."""
+    words = words.copy()
     for bit in range(LENGTH - 1, 10, -1):
-        syndromes ^= np.where(syndromes >> bit & 1, GENERATOR << (bit - 11), 0).astype(np.int32)
+        words ^= (words >> bit & 1) * (GENERATOR << (bit - 11))
+    return words
+
+
+@cache
+def _code() -> tuple[np.ndarray, np.ndarray]:
+    """By syndrome: the error of at most 3 bits, and the errors of 4 bits (-1 where there are none)."""
     near = np.zeros(1 << 11, np.int32)
     further = np.full((1 << 11, 5), -1, np.int32)
     filled = np.zeros(1 << 11, np.int32)
     for weight in range(1, 5):
         for bits in combinations(range(LENGTH), weight):
             error = sum(1 << x for x in bits)
-            s = syndromes[error]
+            s = int(_syndromes(np.array([error]))[0])
             if weight < 4:
                 near[s] = error
             else:
                 further[s, filled[s]] = error
                 filled[s] += 1
-    return near, further, syndromes.astype(np.int16)
+    return near, further
 
 
 def codewords(segments: np.ndarray) -> np.ndarray:
@@ -100,8 +101,8 @@ def codewords(segments: np.ndarray) -> np.ndarray:
 
     Segments that differ in one bit share a codeword: the nearest one of either is within 4 bits of the other.
     """
-    near, further, syndromes = _code()
-    s = syndromes[segments]
+    near, further = _code()
+    s = _syndromes(segments)
     errors = np.column_stack([near[s], further[s]])
     return np.where(errors < 0, -1, (segments[:, None] ^ errors) >> 11)
 

@@ -17,6 +17,7 @@ def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int
     A block has about ``most`` bytes, or one longer text, so that the arrays made
     from it stay small. Null counts as empty.
     """
+    pa.default_memory_pool().release_unused()  # what earlier batches took; a worker lives on between tasks
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return

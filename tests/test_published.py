@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import time as tf
 from tripflow.operators import contexts, scoring, spatial
-from tripflow.plans import preparation, publishing, recommendation
+from tripflow.plans import preparation, publishing, recommendation, routing
 from tripflow.sources import files, tables
 
 
@@ -79,3 +79,27 @@ def test_published_trips_answer_like_raw_ones(spark, sf0001, tmp_dir):
     scored = publishing.score_published(spark, f"{tmp_dir}/months", routes, origin, weights=weights)
     plain = recommendation.score_zones(spark, sf0001, weights=weights)
     assert {x.name: x.paid_blend for x in scored.collect()} == pytest.approx({x.name: x.paid_blend for x in plain.collect()})
+
+
+def test_weight_backtest_of_one_hour(spark, sf0001):
+    trips = preparation.typed(spark, sf0001).toPandas()
+    hours = (trips.trip_start_timestamp - dt.timedelta(microseconds=1)).dt.floor("h")
+    moment = hours[hours.dt.year == 2023].mode()[0]
+    met = trips[hours == moment].groupby("name")[["trip_total", "trip_seconds"]].sum()
+    weights = {"recent": 0.5, "month_weekday": 0.3, "same_day": 0.2}
+    blends = {x.name: x.paid_blend for x in scoring.zone_rate_blends(preparation.typed(spark, sf0001), str(moment), weights=weights).collect()}
+    error = sum(abs(blends.get(name, 0.0) * x.trip_seconds / 60 - x.trip_total) for name, x in met.iterrows())
+    rows = recommendation.cohort_weight_backtest(spark, sf0001, str(moment), str(moment)).collect()
+    assert len(rows) == 36 and {x.n_pairs for x in rows} == {len(met)}
+    (row,) = (x for x in rows if (x.recent_pct, x.month_weekday_pct) == (50, 30))
+    assert (row.total_paid, row.total_error) == pytest.approx((met.trip_total.sum(), error))
+
+
+def test_zone_flows_cover_every_prepared_trip(spark, sf0001):
+    trips = preparation.prepared(spark, sf0001).toPandas()
+    flows = routing.zone_flow_matrix(spark, sf0001).toPandas()
+    assert flows.n_trips.sum() == len(trips) and not flows.duplicated(["origin", "destination"]).any()
+    assert flows.groupby("origin").total_paid.sum().to_dict() == pytest.approx(trips.groupby("name").trip_total.sum().to_dict())
+    stays = flows[flows.destination.isna()].set_index("origin").n_trips.to_dict()
+    inside = spatial.spatial_join(preparation.prepared(spark, sf0001).drop("name", "cartodb_id"), tables.neighborhoods(spark, sf0001), "dropoff_longitude", "dropoff_latitude")
+    assert sum(stays.values()) == len(trips) - inside.count()

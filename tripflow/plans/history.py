@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,7 @@ from tripflow.operators.geography import exact_mean
 from tripflow.plans.preparation import deduplicated, typed
 from tripflow.sources import tables
 from tripflow.sources.geojson import load_neighborhoods as parse_zones
-from tripflow.sources.geojson import unreadable_features
-
-log = logging.getLogger(__name__)
+from tripflow.sources.geojson import log_unreadable, unreadable_features
 
 
 def zone_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +55,9 @@ def load_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Neighbourhoods whose geometry cannot be read are logged as a warning.
     """
-    unreadable = neighborhood_geometry_problems(spark, data_dir)
-    if count := unreadable.count():
-        log.warning("%d neighbourhoods have no readable geometry, the first ones: %s", count, unreadable.limit(10).collect())
-    return parse_zones(tables.neighborhoods(spark, data_dir))
+    zones = tables.neighborhoods(spark, data_dir)
+    log_unreadable(zones)
+    return parse_zones(zones)
 
 
 def neighborhood_geometry_problems(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tripflow import schema
 from tripflow.operators import cleaning, spatial
 from tripflow.operators.cohorts import normalize_trips as normalize
 from tripflow.session import run_dir
-from tripflow.sources import tables
+from tripflow.sources import geojson, tables
 from tripflow.sources.files import write_parquet
 
 PREPARED_COLUMNS = schema.CLEAN_TRIP_COLUMNS + ["name", "cartodb_id"]
@@ -198,3 +198,30 @@ def company_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = value_counts(zoned, "company", keep_null=True).withColumnRenamed("count", "n_trips")
     total = counts.agg(F.sum("n_trips").alias("total")).scalar()
     return counts.withColumn("share", F.col("n_trips") / total)
+
+
+def prepare_files(spark: SparkSession, trips_path: str, zones_path: str, output_path: str | None = None) -> DataFrame:
+    """Prepare an exported trip CSV with the zones of a GeoJSON file and publish the result as Parquet.
+
+    Both files are checked for their required columns. Fields that do not fit
+    their type and features without readable geometry are logged. The files are
+    parsed once and go on as Parquet. Each trip carries its zone's secondary name, area and perimeter too.
+    """
+    from tripflow.plans.publishing import read_trips_csv
+
+    def parsed(df: DataFrame, name: str) -> DataFrame:
+        folder = run_dir(spark, name)
+        write_parquet(df, folder)
+        return spark.read.parquet(folder)
+
+    features = parsed(geojson.read_feature_collection(spark, zones_path), "zone_features")
+    named = {x[0] for x in features.select(F.explode(F.map_keys("properties"))).distinct().collect()} | {"geometry"}
+    if missing := [c for c in schema.REQUIRED_ZONE_COLUMNS if c not in named]:
+        raise schema.MissingColumnsError(f"zone file lacks required columns: {', '.join(missing)}")
+    geojson.log_unreadable(features)
+    trips = prepare(parsed(read_trips_csv(spark, trips_path), "trip_rows"), features)
+    property_ = lambda name, kind: F.col("properties")[name].cast(kind).alias(name)
+    labels = features.select("cartodb_id", property_("sec_name", "string"), property_("shape_area", "double"), property_("shape_len", "double"))
+    path = output_path or run_dir(spark, "prepared_files")
+    write_parquet(trips.join(labels, "cartodb_id", "left").select(*PREPARED_COLUMNS, "sec_name", "shape_area", "shape_len"), path)
+    return spark.read.parquet(path)

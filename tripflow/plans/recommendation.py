@@ -356,3 +356,41 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, weeks: int = co.
     answers = answer_requests(trips, reqs, tables.route_responses(spark, data_dir), weeks)
     with_horizon = answers.join(reqs.select("request_id", "horizon_minutes"), "request_id")
     return backtest(with_horizon, trips)
+
+
+def weightings(step: int = 10) -> list[tuple[int, int, int]]:
+    """Every triple of positive multiples of ``step`` percent that adds up to 100."""
+    return [(a, b, 100 - a - b) for a in range(step, 100, step) for b in range(step, 100 - a, step)]
+
+
+def cohort_weight_backtest(
+    spark: SparkSession, data_dir: str, first: str = "2022-11-01 00:00:00", last: str = "2023-10-31 23:00:00", weeks: int = co.DEFAULT_WEEKS
+) -> DataFrame:
+    """How well each weighting of the cohorts predicts what zones earn in the next hour.
+
+    For every full hour from ``first`` to ``last`` and every zone with trips in the hour after
+    it, the money that its occupied minutes would bring at the blended rate is compared with
+    what they brought. The rates of an hour don't depend on the weighting, so they are summed
+    once and all weightings are compared in one aggregation.
+    """
+    trips = typed(spark, data_dir)
+    start = F.col("trip_start_timestamp")
+    hour = F.date_trunc("HOUR", start - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    met = trips.where(start.isNotNull()).groupBy(hour.alias("moment"), "name").agg(
+        F.sum("trip_total").alias("money"), (F.sum("trip_seconds") / 60).alias("minutes")
+    ).where(F.col("moment").between(tf.as_ntz(first), tf.as_ntz(last)))
+    moments = met.select("moment", F.col("moment").alias("as_of")).distinct()
+    sums = cx.context_sums(trips, moments, ["moment"], weeks).withColumnRenamed("_key_moment", "moment")
+    pairs = met.join(sums, ["moment", "name"], "left")
+    rates = {c: scoring.paid_per_minute(F.col(f"paid_{c}"), F.col(f"secs_{c}")) for c in co.COHORTS}
+    errors = []
+    for i, shares in enumerate(weightings()):
+        weights = {c: share / 100 for c, share in zip(co.COHORTS, shares, strict=True)}
+        blended = scoring.blend(rates, weights, nulls_as_zero=True)
+        errors.append(F.coalesce(F.sum(F.abs(blended * F.col("minutes") - F.col("money"))), F.lit(0.0)).alias(f"error_{i}"))
+    wide = pairs.agg(F.count(F.lit(1)).alias("n_pairs"), F.coalesce(F.sum("money"), F.lit(0.0)).alias("total_paid"), *errors)
+    rows = [
+        F.struct(*[F.lit(x).cast("int").alias(f"{c}_pct") for c, x in zip(co.COHORTS, shares, strict=True)], "n_pairs", "total_paid", F.col(f"error_{i}").alias("total_error"))
+        for i, shares in enumerate(weightings())
+    ]
+    return wide.select(F.inline(F.array(*rows))).withColumn("error_share", F.try_divide("total_error", "total_paid"))

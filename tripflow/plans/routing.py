@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import geography, travel
+from tripflow.operators import geography, spatial, travel
 from tripflow.plans.preparation import prepared
 from tripflow.plans.recommendation import _origin
 from tripflow.sources import tables
@@ -59,3 +59,22 @@ def reverse_geocode_pickups(spark: SparkSession, data_dir: str, max_km: float =
     return named.select(
         "pickup_longitude", "pickup_latitude", "n_trips", "place_id", "address", "distance_km"
     )
+
+
+def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, money and median minutes between neighbourhoods, next to the stored routing minutes.
+
+    Many trips end at one exact position, so the zones are looked up once per
+    distinct position. A trip that ends in no zone has a null destination.
+    """
+    trips = prepared(spark, data_dir).withColumnRenamed("name", "origin").drop("cartodb_id")
+    position = ["dropoff_longitude", "dropoff_latitude"]
+    zoned = spatial.spatial_join(trips.select(*position).distinct(), tables.neighborhoods(spark, data_dir), *position)
+    ends = zoned.select(*position, F.col("name").alias("destination")).distinct()
+    flows = trips.join(ends, position, "left").groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum("trip_total").alias("total_paid"),
+        F.percentile(F.col("trip_seconds") / 60, F.lit(0.5)).alias("median_minutes"),
+    )
+    stored = travel_matrix(spark, data_dir).select("origin", "destination", F.col("travel_minutes").alias("stored_minutes"))
+    return flows.join(stored, ["origin", "destination"], "left")

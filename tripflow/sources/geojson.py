@@ -8,12 +8,16 @@ always ``array<array<array<array<double>>>>``: parts, rings, vertices, [lon, lat
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POLYGONS_TYPE = "array<array<array<array<double>>>>"
 POLYGON_TYPE = "array<array<array<double>>>"
 
+log = logging.getLogger(__name__)
+
 
 def geometry_type(geometry: Column) -> Column:
     """The GeoJSON ``type`` member of a geometry text."""
@@ -68,6 +72,13 @@ def unreadable_features(zones: DataFrame) -> DataFrame:
     )
 
 
+def log_unreadable(zones: DataFrame) -> None:
+    """Log how many features have no readable geometry, and the first ones."""
+    unreadable = unreadable_features(zones)
+    if count := unreadable.count():
+        log.warning("%d features have no readable geometry, the first ones: %s", count, unreadable.limit(10).collect())
+
+
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     """Scan a GeoJSON FeatureCollection file: one row per feature.
 

@@ -1,6 +1,5 @@
 """Files, the batch store, incremental merges and catalog tables."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

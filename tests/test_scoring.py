@@ -1,7 +1,6 @@
 """Scoring on a hand-worked case, in both modes, single and batch."""
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """A key, a zone and a position holding a third of all rows."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripflow.llm import tables, texts
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_PIECES = 100_000
+CACHED_PIECES = 50_000
 
 #: White space to str.split() that counts as text here.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")

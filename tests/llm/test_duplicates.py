@@ -116,6 +116,31 @@ def test_repeated_lines(spark):
     assert out.count() == len(rows)
 
 
+def without_repeated_words(rows, length):
+    seen = set()
+    for i, text in sorted(rows):
+        found, gone = text.split(), set()
+        for at in range(len(found) - length + 1):
+            window = tuple(found[at : at + length])
+            if window in seen:
+                gone.update(range(at, at + length))
+            seen.add(window)
+        yield i, " ".join(x for at, x in enumerate(found) if at not in gone)
+
+
+def test_repeated_words_within_lines(spark):
+    rng = random.Random(8)
+    shared = [words(rng, n) for n in (50, 51, 52, 70, 200)]
+    rows = [(i, " ".join([words(rng, rng.randrange(40)), shared[i % 5], words(rng, rng.randrange(1, 9)), rng.choice(shared)[rng.randrange(9) :], "end"])) for i in range(60)]
+    rows += [(60, "a " * 99 + "a"), (61, rows[4][1]), (62, shared[4].replace(" ", "\n", 1))]
+    out = line_dedup.remove_repeated_lines(frame(spark, rows), removed_col="n").collect()
+    assert {x.doc_id: " ".join(x.text.split()) for x in out} == dict(without_repeated_words(rows, 51))
+    passage = words(rng, 51)
+    rows = [(1, f"First. {passage} More."), (2, f"Other  words. {passage}\n\nand a line"), (3, passage)]
+    out = line_dedup.remove_repeated_lines(frame(spark, rows), removed_col="n").collect()
+    assert sorted((x.doc_id, x.text, x.n) for x in out) == [(1, rows[0][1], 0), (2, "Other  words.\n\nand a line", 1), (3, "", 1)]
+
+
 def brute_removal(texts, length):
     starts = {}
     for text in texts:

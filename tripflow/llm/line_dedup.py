@@ -1,93 +1,196 @@
-"""Repeated passages found as overlapping windows of lines."""
+"""Repeated passages found as overlapping windows of lines and of words."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import tables
+from tripflow.llm import tables, texts
 
 WINDOW_LINES = 3
+WINDOW_WORDS = 51
+SPACING = 32
+CORE_WORDS = WINDOW_WORDS - SPACING + 1
 
+_WORD_BYTES = texts.byte_set((0, 8), (14, 31), (33, 255))
+_SPACE = " \t\n\v\f\r"
+_WORD = re.compile(f"[^{_SPACE}]+[{_SPACE}]*")
+_LOW = np.uint64(0xFFFFFFFF)
 
-def _windows(size: int):
+
+def _line_windows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, windows = [], [], []
+            rows, starts, ends, windows = [], [], [], []
             for row, text in enumerate(batch.column("text").cast(pa.large_binary())):
                 lines = [x for x in map(bytes.strip, (text.as_py() or b"").split(b"\n")) if x]
+                if len(lines) < size:
+                    continue
+                places = [0, *np.cumsum([len(x.split()) for x in lines]).tolist()]
                 for at in range(len(lines) - size + 1):
                     rows.append(row)
-                    places.append(at)
+                    starts.append(places[at])
+                    ends.append(places[at + size])
                     windows.append(xxhash.xxh3_128_digest(b"\n".join(lines[at : at + size])))
-            took = pa.array(rows, pa.int64())
-            yield pa.record_batch([batch.column("id").take(took), batch.column("key").take(took), pa.array(places, pa.int32()), pa.array(windows, pa.binary())], names=["id", "key", "at", "window"])
+            took, halves = pa.array(rows, pa.int64()), np.frombuffer(b"".join(windows), np.int64)
+            columns = [batch.column("id").take(took), batch.column("key").take(took), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(halves[::2]), pa.array(halves[1::2])]
+            yield pa.record_batch(columns, names=["id", "key", "at", "to", "core", "window"])
 
     return run
 
 
-def without_lines(text: str, starts: list[int], size: int = WINDOW_LINES) -> tuple[str, int]:
-    """``text`` without the lines covered by the windows that begin at ``starts``, and how many those are.
+def _word_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of words in a block, grouped by an anchor that each one chooses by its own words.
 
-    Lines that aren't blank are counted from 0; blank lines go or stay with the line before them.
+    Returns each group's row, its first and last window (as places in the row), the hash of
+    the ``CORE_WORDS`` words at its anchor, the hash of all its words, its first window as a
+    place in the block, and the hashes of all windows by that place.
+    """
+    starts, ends, firsts = texts.word_spans(data, offsets, _WORD_BYTES)
+    if len(starts) < WINDOW_WORDS:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.view(np.uint64), none.view(np.uint64), none, none.view(np.uint64)
+    hasher = texts.SpanHasher(texts.span_hashes(data, starts, ends))
+    places = np.arange(len(starts) - CORE_WORDS + 1)
+    cores = hasher.of(places, places + CORE_WORDS)
+    least, step = cores & ~_LOW | places.astype(np.uint64), 1  # the place settles ties
+    while step < SPACING:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    rows = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))[: len(least)]
+    windows = np.flatnonzero(places[: len(least)] + WINDOW_WORDS <= firsts[1:][rows])
+    anchors = (least[windows] & _LOW).astype(np.int64)
+    begins = np.flatnonzero(np.diff(anchors, prepend=-1))
+    low, high = windows[begins], windows[np.append(begins[1:], len(windows))[: len(begins)] - 1]
+    anchors, rows = anchors[begins], rows[low]
+    whole = texts.mix(hasher.of(low, high + WINDOW_WORDS) + (anchors - low).astype(np.uint64))
+    each = hasher.of(places[: len(least)], places[: len(least)] + WINDOW_WORDS)
+    return rows, low - firsts[rows], high - firsts[rows], cores[anchors], whole, low, each
+
+
+def _count_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, data, offsets in texts.blocks(batch.column("text")):
+            cores, counts = np.unique(_word_groups(data, offsets)[3], return_counts=True)
+            yield pa.record_batch([pa.array(cores.view(np.int64)), pa.array(counts)], names=["core", "n"])
+
+
+def _repeated_word_windows(source: DataFrame, id_type: str) -> tuple[DataFrame, DataFrame]:
+    """Windows of ``WINDOW_WORDS`` words that may be repeated, as whole groups and, where copies of a group differ, one by one.
+
+    Equal windows have equal anchors. Inside a common passage the groups around an anchor are
+    equal too, so one row stands for all their windows; only near its ends do they differ.
     """
-    covered = {at + i for at in starts for i in range(size)}
-    kept, count, gone = [], -1, False
+    repeated = source.mapInArrow(_count_cores, "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where("n > 1")
+    shared = source.sparkSession.sparkContext.broadcast(tables.bitmap(repeated, "core", tables.KEY_BITS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in texts.blocks(batch.column("text")):
+                rows, low, high, cores, whole, begins, each = _word_groups(data, offsets)
+                hit = np.flatnonzero(tables.in_bitmap(shared.value, cores))
+                rows, low, high, begins = pa.array(rows[hit] + first), low[hit], high[hit], begins[hit]
+                sizes = high - low + 1
+                ends = np.append(0, np.cumsum(sizes))
+                members = each[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)].view(np.int64)
+                columns = [batch.column("id").take(rows), batch.column("key").take(rows), pa.array(low.astype(np.int32)), pa.array((high + WINDOW_WORDS).astype(np.int32))]
+                columns += [pa.array(cores[hit].view(np.int64)), pa.array(whole[hit].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(members))]
+                yield pa.record_batch(columns, names=["id", "key", "at", "to", "core", "window", "each"])
+
+    groups = tables.stored(source.mapInArrow(run, f"id {id_type}, key string, at int, to int, core long, window long, each array<long>"), "word-windows")
+    mixed = groups.groupBy("core").agg(F.min("window").alias("a"), F.max("window").alias("b")).where("a != b").select("core")
+    mixed = tables.stored(mixed, "mixed-windows")
+    single = tables.separate(groups, mixed, "core")[0].select("id", "key", "at", "core", F.posexplode("each").alias("i", "window"))
+    single = single.select("id", "key", (F.col("at") + F.col("i")).alias("at"), (F.col("at") + F.col("i") + WINDOW_WORDS).alias("to"), "core", "window")
+    return groups.drop("each"), single
+
+
+def _later(windows: DataFrame, name: str) -> DataFrame:
+    """The windows that have an earlier copy: ``key`` of the text, first word and end."""
+    place = F.struct("id", "key", "at")
+    firsts = windows.groupBy("core", "window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    firsts = tables.stored(firsts.select("core", "window", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")), name)
+    return windows.join(firsts, ["core", "window"]).where("key != first_key or at != first_at").select("key", "at", "to")
+
+
+def without_words(text: str, spans: list[int]) -> tuple[str, int]:
+    """``text`` without the words in ``spans`` (first word times 2**32 plus end), and how many lines lost any.
+
+    A line goes if all its words do; blank lines go or stay with the line before them.
+    """
+    covered = bytearray(max(x & 0xFFFFFFFF for x in spans))
+    done = 0
+    for start, end in sorted(divmod(x, 1 << 32) for x in spans):
+        if end > done:
+            start = max(start, done)
+            covered[start:end] = b"\1" * (end - start)
+            done = end
+    kept, changed, at, gone = [], 0, 0, False
     for line in text.split("\n"):
-        if line.encode().strip():
-            count += 1
-            gone = count in covered
+        if count := len(line.encode().split()):
+            flags = covered[at : at + count].ljust(count, b"\0")
+            at += count
+            lost = flags.count(1)
+            changed += lost > 0
+            gone = lost == count
+            if lost and not gone:
+                indent = line[: len(line) - len(line.lstrip(_SPACE))]
+                line = indent + "".join(x for x, flag in zip(_WORD.findall(line), flags, strict=True) if not flag)
+                line = line.rstrip(_SPACE) if flags[-1] else line
         if not gone:
             kept.append(line)
-    return "\n".join(kept), len(covered)
+    return "\n".join(kept), changed
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW_LINES, removed_col: str | None = None) -> DataFrame:
-    """Remove lines that lie in a repeated window of ``size`` lines, but for the window's first occurrence.
+    """Remove what lies in a repeated window of ``size`` lines or ``WINDOW_WORDS`` words, but for the window's first occurrence.
 
     Returns ``docs`` with the same columns and rows and new texts; ``removed_col`` names an
-    added column with the number of removed lines. The first occurrence is the one with the
-    smallest id (null first), then the one nearest to the text's start; repeats within a text
-    count too. Whatever is removed stays somewhere: a line goes only if an earlier copy exists.
+    added column with the number of lines removed in whole or in part. The first occurrence is
+    the one with the smallest id (null first), then the one nearest to the text's start;
+    repeats within a text count too. Whatever is removed stays somewhere: a word goes only if
+    an earlier copy exists.
 
-    White space around a line is ignored, and blank lines aren't counted. Texts with fewer
-    lines than a window, empty ones and nulls stay as they are. Rows with the same id and
-    text are one document and are changed alike.
+    Windows of words begin and end anywhere, also within lines. White space around lines and
+    words is ignored, and blank lines aren't counted. Texts shorter than both windows, empty
+    ones and nulls stay as they are. Rows with the same id and text are one document and are
+    changed alike.
 
     Only texts that pass a filter of fixed size, built from those to change, are shuffled to
     meet their repeated windows; the others are passed on where they are read.
     """
 
     @F.arrow_udf("struct<text: string, removed: int>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        found = [(x.as_py(), 0) if not at.is_valid else without_lines(x.as_py(), at.as_py(), size) for x, at in zip(texts, starts, strict=True)]
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        found = [(x.as_py(), 0) if not at.is_valid else without_words(x.as_py(), at.as_py()) for x, at in zip(texts, spans, strict=True)]
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.int32())], ["text", "removed"])
 
     key = F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(F.col(text_col), F.lit(""))))
     source = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    windows = source.mapInArrow(_windows(size), f"id {id_type}, key string, at int, window binary")
+    lines = source.mapInArrow(_line_windows(size), f"id {id_type}, key string, at int, to int, core long, window long")
+    groups, single = _repeated_word_windows(source, id_type)
 
-    place = F.struct("id", "key", "at")
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    firsts = tables.stored(firsts.select("window", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")), "repeated-windows")
-    later = windows.join(firsts, "window").where("key != first_key or at != first_at")
-    starts = tables.stored(later.groupBy("key").agg(F.collect_set("at").alias("__starts")).withColumnRenamed("key", "__key"), "later-windows")
+    later = _later(lines, "repeated-lines").union(_later(groups, "repeated-groups")).union(_later(single, "repeated-words"))
+    spans = later.groupBy("key").agg(F.collect_set(F.expr("shiftleft(cast(at as long), 32) + to")).alias("__spans"))
+    spans = tables.stored(spans.withColumnRenamed("key", "__key"), "later-windows")
 
     def result(rows: DataFrame, text: Column, removed: Column) -> DataFrame:
         out = [text.alias(x) if x == text_col else F.col(f"`{x}`") for x in docs.columns]
         return rows.select(*out, *([removed.alias(removed_col)] if removed_col else []))
 
-    affected, others = tables.separate(docs.withColumn("__key", key), starts, "__key")
-    changed = affected.join(starts, "__key", "left").withColumn("__cut", cut(F.col(text_col), F.col("__starts")))
+    affected, others = tables.separate(docs.withColumn("__key", key), spans, "__key")
+    changed = affected.join(spans, "__key", "left").withColumn("__cut", cut(F.col(text_col), F.col("__spans")))
     return result(changed, F.col("__cut.text"), F.col("__cut.removed")).union(result(others, F.col(text_col), F.lit(0)))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without passages that an earlier one has, and the number of lines removed."""
+    """Each document's text without passages that an earlier one has, and the number of lines that lost any."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, removed_col="n_removed").select("doc_id", "n_removed", "text")

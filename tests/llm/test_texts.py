@@ -107,3 +107,13 @@ def test_page_texts(spark):
     found = [(x.page_id, x.text) for x in html_text.extract_text(pages).collect()]
     assert found == [(1, text), (2, text), (3, ""), (4, ""), (5, "no markup"), (5, "cut off")]
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_end_tags_left_out():
+    body = "<p>The article has several words.</p><p>It ends here.</p>"
+    text = "The article has several words.\nIt ends here."
+    head = '<html><head><meta charset="utf-8"><title>T</title><style>p{}</style><link href="x">'
+    options = '<datalist id="d"><option value="<p>">One<option>Two</datalist>'
+    for page in (f"{head}<body>{body}", f"{head}{body}", f"{head}</head><body>{body}", f"{options}{body}", f"<button>{body}", f"{body}<script>var a = 1"):
+        assert html_text.main_text(page, {}) == text
+    assert html_text.main_text(f"{head}Only text", {}) == "Only text"

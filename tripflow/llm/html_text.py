@@ -18,14 +18,6 @@ from tripflow.llm import tables, texts
 TAG_COST = 0.2
 MAX_MARKS = 20_000
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|select|option|button|svg|iframe|object|head|title)\b.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)
-    |<[!?/][^>]*(?:>|\Z)
-    |(?P<text>[^<]+|<)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements that hold parts of a page.
@@ -34,6 +26,22 @@ SECTIONS = frozenset("article aside body center details dialog div fieldset figu
 PLAIN_SECTIONS = frozenset("body center div section table".split())
 #: Other elements that begin a new block of text.
 BLOCKS = frozenset("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre summary tbody td tfoot th thead tr ul".split())
+#: Tags that show nothing.
+METADATA = frozenset("base head link meta".split())
+
+_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
+#: What ends an option whose own end tag is left out.
+_AFTER_OPTION = "|".join(sorted(SECTIONS | BLOCKS | {"datalist", "label", "optgroup", "option", "select"}))
+_TOKEN = re.compile(
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|template|textarea|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<closed>noscript|select|button|svg|object)\b.*?</(?P=closed)\s*>
+    |<option\b{_ATTRIBUTES}(?:>|\Z).*?(?:</option\s*>|(?=</?(?:{_AFTER_OPTION})\b)|\Z)
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
+    |<[!?/][^>]*(?:>|\Z)
+    |(?P<text>[^<]+|<)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
 #: Elements whose text authors mark as the page's own.
 CONTENT = frozenset(("article", "main"))
 #: Elements, and parts of class, id and role names, that commonly hold other things.
@@ -65,7 +73,10 @@ def _marks(tag: str, attributes: str) -> tuple[str, ...]:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order. Comments, scripts, styles and form controls are left out."""
+    """The page's blocks of text in order. Comments, scripts, styles and form controls are left out.
+
+    A missing end tag hides the rest of the page only where browsers read on for it, as in scripts.
+    """
     open_sections: list[tuple[str, tuple[str, ...]]] = []
     blocks, links = [Block(())], 0
     for token in _TOKEN.finditer(page):
@@ -87,7 +98,7 @@ def page_blocks(page: str) -> list[Block]:
                     pass
         if tag in SECTIONS or tag in BLOCKS:
             blocks.append(Block(tuple(dict.fromkeys(y for _, x in open_sections for y in x))))
-        blocks[-1].tags += 1
+        blocks[-1].tags += tag not in METADATA
     return blocks
 
 

@@ -117,3 +117,13 @@ def test_end_tags_left_out():
     for page in (f"{head}<body>{body}", f"{head}{body}", f"{head}</head><body>{body}", f"{options}{body}", f"<button>{body}", f"{body}<script>var a = 1"):
         assert html_text.main_text(page, {}) == text
     assert html_text.main_text(f"{head}Only text", {}) == "Only text"
+
+
+def test_rare_section_names_count(spark):
+    labelled = '<div class="zq{0}"><p>Words of a side column that stand outside of the article on page {0}</p></div><article><p>Text of the article</p></article>'
+    plain = '<div class="zq{0}"><p>Some side column</p></div><div><p>The page itself has this much longer text</p></div>'
+    rows = [(i, labelled.format(i)) for i in range(6)] + [(10 + i, plain.format(i)) for i in range(6)] + [(10, plain.format(0)), (20, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    for most in (0, 2, 100):
+        found = sorted((x.page_id, x.text) for x in html_text.extract_text(pages, most=most).collect())
+        assert found == sorted((i, "" if i == 20 else "Text of the article" if i < 10 else "The page itself has this much longer text") for i, _ in rows)

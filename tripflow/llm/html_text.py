@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import html
-import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import ChainMap, defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -108,7 +107,7 @@ def _is_aside(mark: str, marks: tuple[str, ...]) -> bool:
     return mark in ASIDES or mark[0] == "." and not ASIDE_NAMES.isdisjoint({mark[1:], *re.split(r"[^a-z]+", mark)})
 
 
-def score(block: Block, words: int, weights: dict[str, float], marked: bool) -> tuple[float, bool]:
+def score(block: Block, words: int, weights: Mapping[str, float], marked: bool) -> tuple[float, bool]:
     """A block's score and whether it belongs to the text.
 
     Words count for a block unless one of its sections speaks against it, or it lies outside
@@ -124,7 +123,7 @@ def score(block: Block, words: int, weights: dict[str, float], marked: bool) ->
     return value - TAG_COST * block.tags, own
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
+def main_text(page: str, weights: Mapping[str, float]) -> str:
     """The blocks of the contiguous region with the highest sum of scores, joined by line breaks."""
     blocks = page_blocks(page)
     marked = any(not CONTENT.isdisjoint(x.marks) and x.text for x in blocks)
@@ -156,20 +155,37 @@ def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(inside, pa.int64()), pa.array(outside, pa.int64())], names=["mark", "inside", "outside"])
 
 
-def section_weights(pages: DataFrame, html_col: str = "html", most: int = MAX_MARKS) -> dict[str, float]:
+def section_weights(pages: DataFrame, html_col: str = "html", most: int = MAX_MARKS) -> tuple[dict[str, float], DataFrame]:
     """Learn how section names tell main text from the rest.
 
     Pages that mark their text with ``article`` or ``main`` are the labelled ones: the words
     inside and outside it are counted over all of them by the names of the sections around.
-    A weight is the logarithm of the odds to be inside. The ``most`` frequent names get one.
+    A weight is the logarithm of the odds to be inside. The ``most`` frequent names are
+    returned with their weights, and all others as a table of ``mark`` and ``weight``.
     """
     counts = pages.select(F.col(html_col).alias("html")).mapInArrow(_count_marks, "mark string, inside long, outside long")
-    counts = counts.groupBy("mark").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    counts = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "mark").limit(most)
-    return {x.mark: math.log((x.inside + 5) / (x.outside + 5)) for x in counts.collect() if x.mark not in CONTENT}
+    counts = counts.groupBy("mark").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).where(~F.col("mark").isin(*CONTENT))
+    names = tables.stored(counts.select("mark", (F.col("inside") + F.col("outside")).alias("n"), F.log((F.col("inside") + 5) / (F.col("outside") + 5)).alias("weight")), "section-names")
+    common = names.orderBy(F.desc("n"), "mark").limit(most).collect()
+    last = common[-1] if common else None
+    others = names.where((F.col("n") < last.n) | (F.col("n") == last.n) & (F.col("mark") > last.mark)) if last else names
+    return {x.mark: x.weight for x in common}, others.select("mark", "weight")
 
 
-def extract_text(pages: DataFrame, weights: dict[str, float] | None = None, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def _page_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row = 0
+        for _, _, pages in texts.strings(batch.column("html")):
+            rows, marks = [], []
+            for page in pages:
+                found = {mark for block in page_blocks(page) for mark in block.marks}
+                rows += [row] * len(found)
+                marks += found
+                row += 1
+            yield pa.record_batch([batch.column("key").take(pa.array(rows, pa.int64())), pa.array(marks, pa.string())], names=["key", "mark"])
+
+
+def extract_text(pages: DataFrame, weights: dict[str, float] | None = None, html_col: str = "html", text_col: str = "text", most: int = MAX_MARKS) -> DataFrame:
     """``pages`` with the main text of each page's whole html in ``text_col``.
 
     Words score positive and tags negative; words in sections that labelled pages, or
@@ -179,14 +195,34 @@ def extract_text(pages: DataFrame, weights: dict[str, float] | None = None, html
     space, blocks are joined by a line break. Null and empty pages, and pages without
     words, give empty text. Repeated rows and other columns stay; an earlier column of the
     name ``text_col`` is replaced.
+
+    Executors hold the weights of the ``most`` frequent section names. Pages that use other
+    names with a weight are joined to those.
     """
-    weights = section_weights(pages, html_col) if weights is None else weights
+    others = None
+    if weights is None:
+        weights, others = section_weights(pages, html_col, most)
 
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
         return pa.array([main_text(x, weights) for _, _, block in texts.strings(column) for x in block], pa.string())
 
-    return pages.withColumn(text_col, text(F.col(html_col)))
+    if others is None or others.isEmpty():
+        return pages.withColumn(text_col, text(F.col(html_col)))
+
+    @F.arrow_udf("string")
+    def text_by_own(column: pa.Array, own: pa.Array) -> pa.Array:
+        found = (x for _, _, block in texts.strings(column) for x in block)
+        return pa.array([main_text(x, ChainMap(dict(y.as_py() or ()), weights)) for x, y in zip(found, own, strict=True)], pa.string())
+
+    key = F.md5(F.coalesce(F.col(html_col), F.lit("")))
+    used = pages.select(key.alias("key"), F.col(html_col).alias("html")).mapInArrow(_page_marks, "key string, mark string").join(others, "mark")
+    used = used.groupBy(F.col("key").alias("__key")).agg(F.map_from_entries(F.collect_set(F.struct("mark", "weight"))).alias("__own"))
+    used = tables.stored(used, "page-names")
+    concerned, rest = tables.separate(pages.withColumn("__key", key), used, "__key")
+    concerned = concerned.join(used, "__key", "left").withColumn(text_col, text_by_own(F.col(html_col), F.col("__own")))
+    rest = rest.withColumn(text_col, text(F.col(html_col)))
+    return concerned.drop("__key", "__own").unionByName(rest.drop("__key"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripflow.llm import bpe, decontaminate, html_text, warc
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
@@ -69,6 +70,15 @@ def test_token_ids_equal_the_library(spark):
         assert x.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_corpus_tokens_are_decoded(spark):
+    docs = spark.createDataFrame([(1, "Two words"), (2, "")], "doc_id long, text string")
+    vocabulary = bpe.Vocabulary.read(VOCABULARY)
+    for x in corpus_pipeline.encode(spark, docs, "").collect():
+        decoded = bpe.decode(vocabulary, np.frombuffer(x.ids, "<u4"))
+        assert x.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+        assert decoded.replace(" ", "").replace("</w>", " ").strip() == {1: "two words", 2: ""}[x.doc_id]
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 200
     rows = [(1, "u", long), (5, "v", long), (5, "v", long), (None, None, long), (2, "u", None), (3, "u", ""), (4, "line\nbreak", "short"), (6, "u", "short")]

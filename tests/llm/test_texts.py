@@ -91,6 +91,13 @@ def test_archives_round_trip(spark):
     assert {x[0]: x[1] for x in found if x[3] == "response"} == {"2": 0, "3": 0, "4": 5, "5": size, "6": 5}
     assert warc.write_archives(pages.limit(0)).count() == 0
 
+    records = {}
+    for x in archives.collect():
+        reader = warc.BundleReader(x.archive)
+        records |= {y.record_id: warc.parse_record(reader.record(y.frame, y.offset, y.length)) for y in x.records}
+    revisits = [fields for fields, _, _ in records.values() if fields["WARC-Type"] == "revisit"]
+    assert revisits and all(records[x["WARC-Refers-To"]][2] == long.encode() for x in revisits)
+
 
 def test_single_records_are_read_by_frame():
     writer = warc.BundleWriter()

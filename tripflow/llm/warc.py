@@ -122,9 +122,9 @@ def _write(date: str):
 
         for batch in batches:
             for row in range(batch.num_rows):
-                number, page_id, url, html, digest, size, response = (batch.column(i)[row].as_py() for i in range(7))
+                number, page_id, url, html, digest, size, response, first = (batch.column(i)[row].as_py() for i in range(8))
                 identifier = _identifier(page_id, number)
-                writer.add(identifier, format_record(identifier, url, date, (html or "").encode(), size, digest, response and f"<urn:page:{response}>"))
+                writer.add(identifier, format_record(identifier, url, date, (html or "").encode(), size, digest, None if response is None else _identifier(response, first)))
                 if writer.total >= BUNDLE_BYTES:
                     yield bundle()
         if writer.places:
@@ -142,6 +142,7 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
 
     Of pages with the same payload of ``LEAST_REVISIT_BYTES`` or more, the one with the largest
     id is stored and the others refer to it; of rows that also share this id, one is stored.
+    A reference is the stored record's identifier, as in ``records``.
     Null html is an empty payload; a null id is the smallest. An empty table gives no archive.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
@@ -157,8 +158,8 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     # of rows with the response's own id, the first one in the table is the response
     firsts = shared.where("id <=> response").groupBy("digest", "size").agg(F.min("number").alias("first"))
     shared = shared.join(firsts, ["digest", "size"], "left").withColumn("response", F.when(~F.col("first").eqNullSafe(F.col("number")), F.col("response")))
-    columns = ["number", "id", "url", "html", "digest", "size", F.col("response").cast("string").alias("response")]
-    rows = others.withColumn("response", F.lit(None).cast("string")).select(*columns).union(shared.select(*columns))
+    columns = ["number", "id", "url", "html", "digest", "size", F.col("response").cast("string").alias("response"), "first"]
+    rows = others.withColumn("response", F.lit(None).cast("string")).withColumn("first", F.lit(None).cast("long")).select(*columns).union(shared.select(*columns))
 
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = "archive binary, records array<struct<record_id: string, frame: int, offset: int, length: int>>"

@@ -24,7 +24,7 @@ class Centroids:
 
     def __init__(self, places: np.ndarray):
         self.places = places
-        self.gaps = np.array([((places - x) ** 2).sum(axis=1) for x in places])
+        self.gaps = np.array([((places - x) ** 2).sum(axis=1) for x in places]).reshape(len(places), len(places))
         self.lists = np.argsort(self.gaps, axis=1, kind="stable")
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

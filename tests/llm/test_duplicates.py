@@ -162,7 +162,9 @@ def test_repeated_strings(spark):
         parts = [words(rng, rng.randrange(30)), rng.choice(shared), words(rng, rng.randrange(5)), rng.choice(shared)[rng.randrange(9) :]]
         rows.append((100 + i, " ".join(parts)))
     rows += rows[-3:]
-    out = repeated_text.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), length=56, spacing=16).collect()
+    df = spark.createDataFrame([(*x, "a", "b", "c") for x in rows], "doc_id long, text string, spans string, kept string, key string")
+    out = repeated_text.remove_repeated_strings(df, length=56, spacing=16).collect()
+    assert {(x.spans, x.key) for x in out} == {("a", "c")}
     expected = brute_removal([(t or "").encode() for _, t in rows], 56)
     assert sorted((str(i), *x) for (i, _), x in zip(rows, expected, strict=True)) == sorted((str(x.doc_id), bytes(x.kept), x.n_removed, x.n_spans) for x in out)
 

@@ -63,7 +63,9 @@ def test_token_ids_equal_the_library(spark):
     texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(80))) for _ in range(500)]
     docs = spark.createDataFrame([(i, t, b"x") for i, t in enumerate(texts)], "doc_id long, text string, ids binary")
     library = Tokenizer.from_file(VOCABULARY)
-    for x in bpe.decode_ids(bpe.encode_texts(docs, VOCABULARY), VOCABULARY).collect():
+    found = bpe.decode_ids(bpe.encode_texts(docs, VOCABULARY), VOCABULARY).collect()
+    assert sorted(map(str, found)) == sorted(map(str, bpe.encode_texts(docs, VOCABULARY, decoded=True).collect()))
+    for x in found:
         expected = library.encode(texts[x.id] or "", add_special_tokens=False).ids
         assert np.frombuffer(x.ids, "<u4").tolist() == expected
         assert x.n_tokens == len(expected)

@@ -141,24 +141,31 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     return " ".join(map(vocabulary.tokens.__getitem__, ids.tolist()))
 
 
-def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Encode whole texts: ``id``, ``ids`` (binary, little-endian unsigned 32-bit integers), ``n_tokens``.
 
+    With ``decoded``, the text of the ids comes back too, as by ``decode_ids`` but in the same step, so
+    that a task holds one copy of the vocabulary.
+
     One row for each input row; null and empty texts have no tokens. Special tokens written
     out in a text are encoded as such. ``path`` is a vocabulary file that the driver can
     read; its tables are sent to the executors. Other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(path))
+    names = ["id", "ids", "n_tokens", *(["decoded"] if decoded else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(sent.value)
         for batch in batches:
             for first, end, block in texts.strings(batch.column("text")):
                 ids = encoder.encode(block)
-                yield pa.record_batch([batch.column("id").slice(first, end - first), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())], names=["id", "ids", "n_tokens"])
+                columns = [batch.column("id").slice(first, end - first), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+                if decoded:
+                    columns.append(pa.array([decode(sent.value, np.frombuffer(x, "<u4")) for x in ids], pa.string()))
+                yield pa.record_batch(columns, names=names)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, ids binary, n_tokens long")
+    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, ids binary, n_tokens long" + ", decoded string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
@@ -175,5 +182,5 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    found = decode_ids(encode_texts(tables.read(spark, data_dir, "documents"), path), path)
+    found = encode_texts(tables.read(spark, data_dir, "documents"), path, decoded=True)
     return found.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

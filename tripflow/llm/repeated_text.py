@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,26 +85,26 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _per_block(column: str, each):
-    """Run ``each`` (bytes, offsets) over the blocks of a text column."""
+def _per_block(each):
+    """Run ``each`` (bytes, offsets, keys) over the blocks of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in texts.blocks(batch.column(column)):
-                yield each(data, offsets)
+            for first, end, data, offsets in texts.blocks(batch.column("text")):
+                yield each(data, offsets, batch.column("key").slice(first, end - first))
 
     return run
 
 
-def _text_keys(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    block = data.tobytes()
-    return pa.array([xxhash.xxh3_128_digest(block[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], pa.binary())
+def text_key(text: Column) -> Column:
+    """A digest of 16 bytes that stands for a text."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
 def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACING) -> DataFrame:
-    """The covered parts of each text: ``key`` (a digest of the text) and ``spans`` (start times 2**32 plus end), which may overlap.
+    """The covered parts of each text: ``key`` and ``spans`` (start times 2**32 plus end), which may overlap.
 
-    ``source`` has the column ``text``. A part is covered by strings of ``length`` bytes that
+    ``source`` has the columns ``text`` and ``key``, its ``text_key``. A part is covered by strings of ``length`` bytes that
     also start elsewhere. Every such string belongs to one anchor, the same in all its copies,
     and is settled in three steps, each on what the one before left open:
 
@@ -120,20 +119,19 @@ def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACI
         raise ValueError("anchors must be less than a third of the length apart")
     send = source.sparkSession.sparkContext.broadcast
 
-    def cores(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    def cores(data: np.ndarray, offsets: np.ndarray, _: pa.Array) -> pa.RecordBatch:
         found, counts = np.unique(_Windows.of(data, offsets, length, spacing).core, return_counts=True)
         return pa.record_batch([_signed(found), pa.array(counts)], names=["core", "n"])
 
-    repeated = source.mapInArrow(_per_block("text", cores), "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where("n > 1")
+    repeated = source.mapInArrow(_per_block(cores), "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where("n > 1")
     shared = send(tables.bitmap(repeated, "core", FILTER_BITS))
 
-    def places(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    def places(data: np.ndarray, offsets: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
         x = _Windows.of(data, offsets, length, spacing)
         hit = np.flatnonzero(tables.in_bitmap(shared.value, x.core))
-        keys = _text_keys(data, offsets).take(pa.array(x.rows[hit]))
-        return pa.record_batch([_signed(x.core[hit]), _signed(x.whole[hit]), keys, pa.array(x.low[hit]), pa.array(x.high[hit])], names=["core", "whole", "key", "low", "high"])
+        return pa.record_batch([_signed(x.core[hit]), _signed(x.whole[hit]), keys.take(pa.array(x.rows[hit])), pa.array(x.low[hit]), pa.array(x.high[hit])], names=["core", "whole", "key", "low", "high"])
 
-    located = tables.stored(source.mapInArrow(_per_block("text", places), "core long, whole long, key binary, low long, high long"), "repeated-cores")
+    located = tables.stored(source.mapInArrow(_per_block(places), "core long, whole long, key binary, low long, high long"), "repeated-cores")
     wholes = located.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("key").alias("key"))
     wholes = tables.stored(wholes, "repeated-wholes")
     mixed = wholes.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("core")
@@ -146,10 +144,9 @@ def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACI
 
     unsettled = send(tables.bitmap(mixed.mapInArrow(names, "member long"), "member", FILTER_BITS))
 
-    def strings(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    def strings(data: np.ndarray, offsets: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
         x = _Windows.of(data, offsets, length, spacing)
         hit = np.flatnonzero(tables.in_bitmap(shared.value, x.core))
-        keys = _text_keys(data, offsets)
         hit = hit[tables.in_bitmap(unsettled.value, _member(x.core[hit], x.whole[hit], keys.take(pa.array(x.rows[hit]))))]
         sizes = x.high[hit] - x.low[hit] + 1
         owner = np.repeat(hit, sizes)
@@ -157,7 +154,7 @@ def repeated_spans(source: DataFrame, length: int = LENGTH, spacing: int = SPACI
         begins = x.begins[owner] + start
         return pa.record_batch([_signed(x.core[owner]), _signed(x.hasher.of(begins, begins + length)), keys.take(pa.array(x.rows[owner])), pa.array(start)], names=["core", "string", "key", "start"])
 
-    single = tables.stored(source.mapInArrow(_per_block("text", strings), "core long, string long, key binary, start long"), "single-strings")
+    single = tables.stored(source.mapInArrow(_per_block(strings), "core long, string long, key binary, start long"), "single-strings")
     again = single.groupBy("core", "string").count().where("count > 1").drop("count")
     again = tables.stored(again, "repeated-strings")
 
@@ -185,16 +182,13 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text", length: int
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Returns ``docs`` with the added columns ``kept`` (the remaining bytes, joined), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (maximal removed runs). Overlapping occurrences count, also
+    ``n_removed`` and ``n_spans`` (maximal removed runs), which replace columns of these names. Overlapping occurrences count, also
     within one text, and all strings are judged on the input. Texts are UTF-8 bytes; null
     counts as empty. Repeated rows are copies like any others. An empty table stays empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = tables.stored(repeated_spans(docs.select(text.alias("text")), length, spacing).withColumnRenamed("key", "__key"), "repeated-spans")
-
-    @F.arrow_udf("binary")
-    def key(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_text_keys(data, offsets) for _, _, data, offsets in texts.blocks(column)] or [pa.array([], pa.binary())])
+    source = docs.select(text.alias("text"), text_key(text).alias("key"))
+    spans = tables.stored(repeated_spans(source, length, spacing).toDF("__key", "__spans"), "repeated-spans")
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def remove(column: pa.Array, found: pa.Array) -> pa.Array:
@@ -202,11 +196,14 @@ def remove_repeated_strings(docs: DataFrame, text_col: str = "text", length: int
         done = [cut(x.as_py().encode(), y.values.to_numpy() if y.is_valid else none) for x, y in zip(column, found, strict=True)]
         return pa.StructArray.from_arrays([pa.array([x[i] for x in done], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))], ["kept", "n_removed", "n_spans"])
 
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+
     def result(rows: DataFrame, kept: Column, removed: Column, runs: Column) -> DataFrame:
-        return rows.select(*[F.col(f"`{x}`") for x in docs.columns], kept.alias("kept"), F.octet_length(text).cast("long").alias("n_bytes"), removed.alias("n_removed"), runs.alias("n_spans"))
+        found = (kept, F.octet_length(text).cast("long"), removed, runs)
+        return rows.select(*[F.col(f"`{x}`") for x in docs.columns if x not in added], *[x.alias(name) for x, name in zip(found, added, strict=True)])
 
-    affected, others = tables.separate(docs.withColumn("__key", key(text)), spans, "__key")
-    changed = affected.join(spans, "__key", "left").withColumn("__cut", remove(text, F.col("spans")))
+    affected, others = tables.separate(docs.withColumn("__key", text_key(text)), spans, "__key")
+    changed = affected.join(spans, "__key", "left").withColumn("__cut", remove(text, F.col("__spans")))
     none = F.lit(0).cast("long")
     return result(changed, F.col("__cut.kept"), F.col("__cut.n_removed"), F.col("__cut.n_spans")).union(result(others, text.cast("binary"), none, none))
 

@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document that is left, and a digest of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
-    found = bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    found = bpe.encode_texts(docs, path, decoded=True)
     return found.select(F.col("id").alias("doc_id"), "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -138,6 +138,22 @@ def test_end_tags_left_out():
     assert html_text.main_text(f"{head}Only text", {}) == "Only text"
 
 
+def test_all_of_an_article_stays():
+    words = "<p>The article has several words.</p><p>They go on for a while in here.</p>"
+    text = "The article has several words.\nThey go on for a while in here."
+    menu, side = '<nav><a href="/">Home</a></nav>', '<div class="sidebar"><p>Words of the side column</p></div>'
+    for page in (
+        f'<body class="single-post right-sidebar">{menu}<article>{words}</article>{side}</body>',
+        f'<body class="right-sidebar"><div id="comments-open"><main class="with-menu">{words}</main></div>{side}</body>',
+        f'<article class="post category-social">{words}</article><section id="comments"><article class="comment"><p>{"First! " * 50}</p></article></section>',
+        f'<body class="right-sidebar">{menu}{words}</body>',
+    ):
+        assert html_text.main_text(page, {}) == text
+    assert html_text.main_text(f'{menu}<article><h1><a href="/x">A heading that is a link</a></h1>{words}</article>', {}) == f"A heading that is a link\n{text}"
+    assert html_text.main_text(f'<article>{words}<p><a href="/x">Read the whole report</a></p></article>{side}', {}) == f"{text}\nRead the whole report"
+    assert html_text.main_text(f"<article>{words}<ul><li>one</li><li>two</li></ul></article>{side}", {}) == f"{text}\none\ntwo"
+
+
 def test_rare_section_names_count(spark):
     labelled = '<div class="zq{0}"><p>Words of a side column that stand outside of the article on page {0}</p></div><article><p>Text of the article</p></article>'
     plain = '<div class="zq{0}"><p>Some side column</p></div><div><p>The page itself has this much longer text</p></div>'

@@ -52,11 +52,21 @@ ASIDE_NAMES = frozenset(
 )
 
 
+@dataclass(eq=False)
+class Section:
+    """An element that holds a part of a page, and the words in it if it is the outermost one of the page's own text."""
+
+    tag: str
+    marks: tuple[str, ...]
+    words: int = 0
+
+
 @dataclass
 class Block:
-    """A block of text, the marks of the sections that hold it, and what it counts."""
+    """A block of text, the sections that hold it with their marks, and what it counts."""
 
-    marks: tuple[str, ...]
+    sections: tuple[Section, ...]
+    marks: tuple[str, ...] = ()
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     tags: int = 0
@@ -65,6 +75,11 @@ class Block:
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
+    @property
+    def content(self) -> Section | None:
+        """The outermost element around the block that holds the page's own text."""
+        return next((x for x in self.sections if x.tag in CONTENT), None)
+
 
 def _marks(tag: str, attributes: str) -> tuple[str, ...]:
     names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower()
@@ -74,9 +89,13 @@ def _marks(tag: str, attributes: str) -> tuple[str, ...]:
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order. Comments, scripts, styles and form controls are left out.
 
+    A block's marks are those of its sections, but for the names of sections that hold the whole
+    article: a page laid out with a side column says so there. The article is the ``main``
+    or ``article`` element with the most words, others than comments and the like first.
+
     A missing end tag hides the rest of the page only where browsers read on for it, as in scripts.
     """
-    open_sections: list[tuple[str, tuple[str, ...]]] = []
+    open_sections: list[Section] = []
     blocks, links = [Block(())], 0
     for token in _TOKEN.finditer(page):
         if text := token["text"]:
@@ -91,13 +110,24 @@ def page_blocks(page: str) -> list[Block]:
             blocks[-1].pieces.append(" ")
         elif tag in SECTIONS:
             if not token["end"]:
-                open_sections.append((tag, _marks(tag, token["attributes"])))
-            elif any(x == tag for x, _ in open_sections):
-                while open_sections.pop()[0] != tag:
+                open_sections.append(Section(tag, _marks(tag, token["attributes"])))
+            elif any(x.tag == tag for x in open_sections):
+                while open_sections.pop().tag != tag:
                     pass
         if tag in SECTIONS or tag in BLOCKS:
-            blocks.append(Block(tuple(dict.fromkeys(y for _, x in open_sections for y in x))))
+            blocks.append(Block(tuple(open_sections)))
         blocks[-1].tags += tag not in METADATA
+
+    articles: dict[Section, Block] = {}
+    for block in blocks:
+        if section := block.content:
+            section.words += sum(len(x.split()) for x in block.pieces)
+            articles.setdefault(section, block)
+    article = max(articles, key=lambda x: (not any(y[1:] in ASIDE_NAMES for y in x.marks), x.words), default=None)
+    holders = set(articles[article].sections[: articles[article].sections.index(article) + 1]) if article else set()
+    for block in blocks:
+        named = (y for x in block.sections if x.tag != "body" for y in x.marks if y[0] != "." or x not in holders)
+        block.marks = tuple(dict.fromkeys(named))
     return blocks
 
 
@@ -124,7 +154,11 @@ def score(block: Block, words: int, weights: Mapping[str, float], marked: bool)
 
 
 def main_text(page: str, weights: Mapping[str, float]) -> str:
-    """The blocks of the contiguous region with the highest sum of scores, joined by line breaks."""
+    """The blocks of the contiguous region with the highest sum of scores, joined by line breaks.
+
+    The scan may leave out a linked heading or a last short line. Where the page marks its text,
+    the region therefore grows to all of each ``main`` or ``article`` element that it touches.
+    """
     blocks = page_blocks(page)
     marked = any(not CONTENT.isdisjoint(x.marks) and x.text for x in blocks)
     best, total, first, region, kept = 0.0, 0.0, 0, (0, 0), []
@@ -137,7 +171,8 @@ def main_text(page: str, weights: Mapping[str, float]) -> str:
         total += value
         if total > best:
             best, region = total, (first, i + 1)
-    return "\n".join(filter(None, kept[slice(*region)]))
+    touched = {x.content for x, text in list(zip(blocks, kept, strict=True))[slice(*region)] if text} - {None}
+    return "\n".join(text for i, (x, text) in enumerate(zip(blocks, kept, strict=True)) if text and (region[0] <= i < region[1] or x.content in touched))
 
 
 def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

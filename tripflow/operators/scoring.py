@@ -31,6 +31,7 @@ from tripflow.operators import cohorts as co
 
 DEFAULT_WEIGHTS = {"recent": 0.20, "month_weekday": 0.40, "same_day": 0.40}
 DEFAULT_HORIZON = 60
+SCORE_COLUMNS = ("name", "paid_blend", "rides_blend", "revenue_potential", "travel_minutes", "final_potential")
 
 
 def paid_per_minute(total_paid: Column, total_seconds: Column) -> Column:
@@ -63,10 +64,12 @@ def with_rates(df: DataFrame) -> DataFrame:
 
 
 def cohort_sums(
-    trips: DataFrame, as_of, weeks: int = co.DEFAULT_WEEKS, weekday_mode: str = "aligned"
+    trips: DataFrame, as_of, weeks: int = co.DEFAULT_WEEKS, weekday_mode: str = "aligned", count_col: str | None = None
 ) -> DataFrame:
     """Per zone, the trip count, money and seconds of each cohort, in one pass.
 
+    ``count_col`` names how many trips a row stands for, if rows are sums of trips with the same start.
+
     Columns: name, then ``n_<c>``, ``paid_<c>``, ``secs_<c>`` for each cohort c.
     A zone appears when at least one of its trips is in some cohort; the sums
     of a cohort it has no trip in are null (counts 0).
@@ -77,13 +80,14 @@ def cohort_sums(
         "name",
         "trip_total",
         "trip_seconds",
+        (F.col(count_col) if count_col else F.lit(1)).alias("_n"),
         *[f.alias(f"_in_{c}") for c, f in flags.items()],
     ).where(F.col("name").isNotNull() & any_flag)
     aggs = []
     for c in co.COHORTS:
         inside = F.col(f"_in_{c}")
         aggs += [
-            F.count_if(inside).alias(f"n_{c}"),
+            (F.coalesce(F.sum(F.when(inside, F.col("_n"))), F.lit(0)) if count_col else F.count_if(inside)).alias(f"n_{c}"),
             F.sum(F.when(inside, F.col("trip_total"))).alias(f"paid_{c}"),
             F.sum(F.when(inside, F.col("trip_seconds"))).alias(f"secs_{c}"),
         ]
@@ -188,9 +192,7 @@ def score_zones(
     travel_minutes, final_potential.
     """
     blends = zone_rate_blends(trips, as_of, weeks, weekday_mode, weights)
-    return final_potential(blends, travel, horizon).select(
-        "name", "paid_blend", "rides_blend", "revenue_potential", "travel_minutes", "final_potential"
-    )
+    return final_potential(blends, travel, horizon).select(*SCORE_COLUMNS)
 
 
 def top_zones(scores: DataFrame, k: int = 5) -> DataFrame:

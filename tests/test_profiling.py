@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -45,6 +46,23 @@ def test_approx_quartiles_are_within_rank_error(spark):
         assert abs(getattr(r, name) - q * 20000) <= 0.01 * 20000
 
 
+@pytest.mark.parametrize("accuracy", [100_000, 50])
+def test_quartiles_of_many_values(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(profiling, "BRACKET_ACCURACY", accuracy)
+    rng = random.Random(7)
+    rows = [(rng.gauss(0, 5), rng.choice([0, 0, 0, 1, 2**40]), rng.expovariate(1) if i % 3 else math.nan) for i in range(20_003)]
+    got = {x.column_name: x for x in profiling.describe_numeric(spark.createDataFrame(rows, "a double, b bigint, c double").repartition(7)).collect()}
+    for c, s in pd.DataFrame(rows, columns=["a", "b", "c"]).items():
+        assert [got[c].min, got[c].p25, got[c].p50, got[c].p75, got[c].max] == pytest.approx([float(s.quantile(q)) for q in (0, 0.25, 0.5, 0.75, 1)], rel=1e-12)
+
+
+def test_exact_quartiles_take_two_scans(spark, sf0001):
+    from tripflow.plans import profiling as jobs
+
+    assert jobs.describe_trips(spark, sf0001)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1  # after the one of the sketches
+    assert "FileScan" not in jobs.describe_trips_approx(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_null_counts_treat_nan_as_missing(spark):
     df = spark.createDataFrame([(1.0, "a"), (math.nan, None), (None, "")], "x double, s string")
     got = {r.column_name: r.missing for r in profiling.null_counts(df).collect()}
@@ -79,16 +97,26 @@ def test_arrival_lag_matches_brute_force(spark):
     assert got == want
 
 
-def test_pages_cover_every_row_once(spark, sf0001):
+def test_pages_read_their_own_days(spark, sf0001, tmp_dir):
+    from tripflow.plans import profiling as jobs
+
+    found = jobs.trip_page(spark, sf0001, size=50, offset=1000, counts_path=f"{tmp_dir}/counts")
+    days = sorted({x.trip_start_timestamp[:10] for x in found.collect()})
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert f" >= {days[0]})" in plan and re.search(r"trip_start_timestamp#\d+ < ", plan)
+    assert jobs.trip_page(spark, sf0001, size=50, offset=10**9, counts_path=f"{tmp_dir}/counts").count() == 0
+
+
+def test_pages_cover_every_row_once(spark, sf0001, tmp_dir):
     from tripflow.plans import profiling as jobs
 
     whole = jobs.trip_page(spark, sf0001, size=10**9).select("ingest_seq", "position").collect()
     n = len(whole)
     assert sorted(r.position for r in whole) == list(range(1, n + 1))
     seen = []
-    for k in range(0, n, 700):
-        page = jobs.trip_page(spark, sf0001, size=700, offset=k).collect()
-        assert [r.position for r in sorted(page, key=lambda r: r.position)] == list(range(k + 1, min(k + 700, n) + 1))
+    for k in range(0, n, 900):
+        page = jobs.trip_page(spark, sf0001, size=900, offset=k, counts_path=f"{tmp_dir}/counts").collect()
+        assert [r.position for r in sorted(page, key=lambda r: r.position)] == list(range(k + 1, min(k + 900, n) + 1))
         seen += [r.ingest_seq for r in page]
     assert sorted(seen) == sorted(r.ingest_seq for r in whole)
     by_pos = {r.position: r.ingest_seq for r in whole}

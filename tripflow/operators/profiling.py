@@ -1,13 +1,13 @@
 """Profiling: shapes, types, missing values, distinct counts and statistics.
 
 Every profile is one aggregation over the table (not one job per column),
-unpivoted to one row per column at the end. Exact quartiles are computed by a
-distributed rank selection instead of collecting a column into one task.
+unpivoted to one row per column at the end. Exact quartiles take a second scan that
+ranks only the values near them, instead of collecting or sorting a column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,18 +16,8 @@ from tripflow.operators.cleaning import is_missing
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 QUARTILES = (0.25, 0.5, 0.75)
-# Value ranges per column for the exact quantile selection; each block is
-# ranked by its own task. The count follows the data: about VALUES_PER_BLOCK
-# values per block, between MIN_BLOCKS and MAX_BLOCKS.
-RANK_BLOCKS = 256
-VALUES_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 8
-MAX_BLOCKS = 4096
-
-
-def blocks_for(n_values: int) -> int:
-    """Number of rank blocks for about ``n_values`` values per column."""
-    return max(MIN_BLOCKS, min(MAX_BLOCKS, -(-int(n_values) // VALUES_PER_BLOCK)))
+#: Exact quartiles rank about 12 values in ``BRACKET_ACCURACY`` of each column.
+BRACKET_ACCURACY = 100_000
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -148,105 +138,91 @@ def duplicate_keys(df: DataFrame, key: str = "unique_key", order_by: str = "inge
     )
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) for every present, non-NaN numeric value."""
-    as_double = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    long = as_double.unpivot([], columns, "column_name", "value")
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
+def _column_stats(df: DataFrame, columns: list[str], probes: list[float], accuracy: int) -> list[Row]:
+    """count, mean, std, min, max and sketched quantiles of each column, in one scan and one aggregation."""
+    stats = []
+    for c in columns:
+        value = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        count = F.count(value)
+        found = (
+            count.alias("count"),
+            F.avg(value).alias("mean"),
+            F.when(count >= 2, F.stddev_samp(value)).alias("std"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            F.percentile_approx(value, probes, accuracy).alias("probes"),
+        )
+        stats.append(F.struct(F.lit(c).alias("column_name"), *found))
+    return df.agg(F.array(*stats).alias("all")).first()["all"] if columns else []
 
-def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = QUARTILES, blocks: int = RANK_BLOCKS) -> DataFrame:
-    """Exact linearly interpolated quantiles per column of a long frame.
 
-    ``long`` has column_name and value (double, no nulls or NaN). The value at
-    position q * (n - 1) of the sorted values is interpolated between its two
-    neighbouring order statistics, as pandas does.
+def _bracketed(df: DataFrame, stats: list[Row]) -> DataFrame:
+    """Count the values inside each column's brackets one by one and those of each gap between them together.
 
-    Distributed rank selection: values are counted per distinct value, cut
-    into value ranges by approximate quantile bounds (a sketch per column),
-    each range is ranked by its own task with a running sum, and range
-    offsets come from a small per-range table. No task holds more than one
-    range, so there is no single-task collection of a column.
+    ``probes`` of a column holds the lower and upper ends of its brackets. Columns: column_name, low and
+    high (equal inside a bracket) and n.
     """
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    probs_b = [i / blocks for i in range(1, blocks)]
-    bounds = long.groupBy("column_name").agg(
-        F.percentile_approx("value", probs_b, 10 * blocks).alias("bounds"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    block = F.size(F.filter("bounds", lambda b: b <= F.col("value")))
-    # Broadcasts below are bounded by construction: one row per column, or
-    # per (column, block) with at most MAX_BLOCKS blocks, or a few per column.
-    blocked = counts.join(F.broadcast(bounds), "column_name").withColumn("block", block).drop("bounds")
-    sizes = blocked.groupBy("column_name", "block", "n").agg(F.sum("cnt").alias("block_n"))
-    w_off = Window.partitionBy("column_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("offset", F.coalesce(F.sum("block_n").over(w_off), F.lit(0)))
-
-    targets = offsets.select("column_name", "n").dropDuplicates(["column_name"]).select(
-        "column_name",
-        "n",
-        F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"),
-    )
-    pos = F.col("q") * (F.col("n") - 1)
-    targets = targets.withColumns({"pos": pos, "r_lo": F.floor(pos), "r_hi": F.ceil(pos)})
-    wanted = targets.select("column_name", "q", "pos", F.explode(F.array_distinct(F.array("r_lo", "r_hi"))).alias("r"))
-    located = wanted.join(F.broadcast(offsets), "column_name").where(
-        (F.col("r") >= F.col("offset")) & (F.col("r") < F.col("offset") + F.col("block_n"))
-    ).select("column_name", "q", "pos", "r", "block", "offset")
-
-    w_run = Window.partitionBy("column_name", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = blocked.withColumn("_run", F.sum("cnt").over(w_run))
-    hits = ranked.join(F.broadcast(located), ["column_name", "block"]).where(
-        (F.col("r") >= F.col("offset") + F.col("_run") - F.col("cnt")) & (F.col("r") < F.col("offset") + F.col("_run"))
-    )
-    picked = hits.groupBy("column_name", "q", "pos").agg(
-        F.min_by("value", "r").alias("v_lo"), F.max_by("value", "r").alias("v_hi"), F.min("r").alias("r_lo")
-    )
-    frac = F.col("pos") - F.col("r_lo")
-    return picked.select(
-        "column_name", "q", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac).alias("value")
-    )
+    known = [x for x in stats if x.probes]
+    ends = [f"end_{i}" for i in range(max((len(x.probes) for x in known), default=0))]
+    schema = ", ".join(["column_name string", *(f"{x} double" for x in ends)])
+    brackets = df.sparkSession.createDataFrame([(x.column_name, *x.probes) for x in known], schema)
+    long = df.select(*[F.col(x.column_name).cast("double").alias(x.column_name) for x in stats]).unpivot([], [x.column_name for x in stats], "column_name", "value")
+    value = F.col("value")
+    values = long.where(value.isNotNull() & ~F.isnan("value")).join(F.broadcast(brackets), "column_name")  # a row for each column
+    inside, gap = F.lit(False), F.lit(0)
+    for low, high in zip(ends[::2], ends[1::2], strict=True):
+        inside = inside | value.between(F.col(low), F.col(high))
+        gap = gap + (value > F.col(high)).cast("int")
+    values = values.select("column_name", "value", F.when(inside, value).alias("own"), F.when(~inside, gap).alias("gap"))
+    return values.groupBy("column_name", "own", "gap").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count(F.lit(1)).alias("n"))
+
+
+def exact_quantiles(df: DataFrame, stats: list[Row], probs: tuple[float, ...] = QUARTILES) -> DataFrame:
+    """Linearly interpolated quantiles of each column, as pandas gives them: column_name and quantiles, an array.
+
+    ``stats`` brackets every quantile by sketched values (see ``describe_numeric``). One scan counts what lies
+    in and between the brackets; ranks follow from these counts, and only values in a bracket, a tiny
+    share of all, are ranked.
+    """
+    counts = _bracketed(df, stats)
+    upto = Window.partitionBy("column_name").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("end", F.sum("n").over(upto)).withColumn("first", F.col("end") - F.col("n"))
+    total = F.sum("n").over(Window.partitionBy("column_name"))
+    ranked = ranked.withColumn("total", total)
+    ends = []
+    for q in probs:
+        place = F.lit(float(q)) * (F.col("total") - 1)
+        for rank in (F.floor(place), F.ceil(place)):
+            here = (rank >= F.col("first")) & (rank < F.col("end"))
+            # Of a gap only its first and last value can be next to a quantile.
+            ends.append(F.max(F.when(here, F.when(rank == F.col("first"), F.col("low")).otherwise(F.col("high")))))
+    found = ranked.groupBy("column_name").agg(F.first("total").alias("total"), F.array(*ends).alias("ends"))
+    quantiles = []
+    for i, q in enumerate(probs):
+        low, high = F.col("ends")[2 * i], F.col("ends")[2 * i + 1]
+        place = F.lit(float(q)) * (F.col("total") - 1)
+        quantiles.append(low + (high - low) * (place - F.floor(place)))
+    return found.select("column_name", F.array(*quantiles).alias("quantiles"))
 
 
 def describe_numeric(df: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75, max per numeric column.
 
-    Over non-null, non-NaN values. ``exact=False`` takes the quartiles from
-    Spark's quantile sketch (rank error at most count / ``accuracy``), a single
-    pass with bounded memory.
+    Over non-null, non-NaN values. One scan gives everything but the exact quartiles. For these its
+    sketches, with a rank error of at most count / ``BRACKET_ACCURACY``, bracket each quartile, and a second scan
+    ranks the values in the brackets. ``exact=False`` takes the quartiles from the sketches (rank error at
+    most count / ``accuracy``) without a second scan.
     """
-    cols = numeric_columns(df)
-    long = _long_values(df, cols)
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    names = ("p25", "p50", "p75")
+    margin = 2 / BRACKET_ACCURACY
+    probes = [y for q in QUARTILES for y in (q - margin, q + margin)] if exact else list(QUARTILES)
+    stats = _column_stats(df, numeric_columns(df), probes, BRACKET_ACCURACY if exact else accuracy)
+    head = "column_name string, count bigint, mean double, std double, min double, max double, probes array<double>"
+    out = df.sparkSession.createDataFrame(stats, head)
     if exact:
-        qs = exact_quantiles(long, blocks=blocks_for(df.count()))
-        quart = qs.groupBy("column_name").agg(
-            *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n) for q, n in zip(QUARTILES, ("p25", "p50", "p75"))]
-        )
-    else:
-        quart = long.groupBy("column_name").agg(
-            F.percentile_approx("value", list(QUARTILES), accuracy).alias("_q")
-        ).select("column_name", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(stats, "column_name", "left").join(quart, "column_name", "left")
-    std = F.when(F.col("count") >= 2, F.col("std"))
-    return out.select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean",
-        std.alias("std"),
-        "min",
-        "p25",
-        "p50",
-        "p75",
-        "max",
-    )
+        out = out.join(exact_quantiles(df, stats), "column_name", "left") if stats else out.withColumn("quantiles", F.col("probes"))
+    found = F.col("quantiles" if exact else "probes")
+    return out.select("column_name", "count", "mean", "std", "min", *[found[i].alias(x) for i, x in enumerate(names)], "max")
 
 
 def arrival_lag_buckets(df: DataFrame, order_col: str, ts: Column, blocks: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from tripflow import schema
 from tripflow.functions import time as tf
 from tripflow.operators import cleaning, ordering, profiling, spatial
 from tripflow.plans.preparation import deduplicated
+from tripflow.session import run_dir
 from tripflow.sources import tables
+from tripflow.sources.files import write_parquet
+from tripflow.sources.store import path_exists
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,21 +151,27 @@ def trip_page(
     end: str = "2023-11-01 00:00:00",
     size: int = 100_000,
     offset: int = 0,
+    counts_path: str | None = None,
 ) -> DataFrame:
     """One stable page of raw trips in a time range, ordered by start then ingest_seq.
 
-    ``position`` is the 1-based place in the full order. Positions are
-    assigned by a distributed ranking (``ordering.global_positions``), so any
-    page, however deep, is a filter on position rather than a top-(k+n)
-    merged on one task; pages for offsets 0, size, 2 size, ... hold every row
-    once.
+    ``position`` is the 1-based place in the full order; pages for offsets 0, size, 2 size, ...
+    hold every row once. The trips of each start time are counted in a scan of that column alone. A page,
+    however deep, then reads the days it lies in and ranks the start times it holds. With
+    ``counts_path`` the counts are kept there, and later pages of the same extract read them.
     """
     raw = tables.raw_trips(spark, data_dir)
-    ts = tf.parse_timestamp(F.col("trip_start_timestamp"))
-    in_range = tables.extract_range(raw.withColumn("_ts", ts), F.col("_ts"), start, end)
-    placed = ordering.global_positions(in_range, [F.col("_ts").asc(), F.col("ingest_seq").asc()], F.col("_ts"))
-    lo, hi = int(offset), int(offset) + int(size)
-    return placed.where((F.col("position") > lo) & (F.col("position") <= hi)).drop("_ts")
+    text = F.col("trip_start_timestamp")
+    path = counts_path or run_dir(spark, "start_counts")
+    if not path_exists(spark, path):
+        write_parquet(raw.groupBy(tf.parse_timestamp(text).alias("key")).agg(F.count(F.lit(1)).alias("n")), path)
+    counts = tables.extract_range(spark.read.parquet(path), F.col("key"), start, end)
+    keys, first, last = ordering.page_keys(counts, int(size), int(offset))
+    if first is None:
+        return raw.where("false").withColumn("position", F.lit(0).cast("bigint"))
+    # The text begins with the date, so its order is that of time and the scan can skip other days.
+    days = raw.where((text >= str(first)) & (text < str(last + dt.timedelta(days=1)))).withColumn("_ts", tf.parse_timestamp(text))
+    return ordering.page(days, keys, "_ts", "ingest_seq", int(size), int(offset)).select(*raw.columns, "position")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

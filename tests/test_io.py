@@ -70,6 +70,8 @@ def test_merge_equals_one_preparation_and_is_idempotent(spark, sf0001, tmp_dir):
     assert incremental.merge_extract(spark, raw.where(F.col("ingest_seq") > cut), zones, store, "second")
     assert not incremental.merge_extract(spark, raw.where(F.col("ingest_seq") > cut), zones, store, "second")
     incremental.merge_extract(spark, raw.where(F.col("ingest_seq") > cut), zones, store, "again")
+    plan = incremental.unseen_rows(spark, raw, store)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Bucketed: true") > plan.rindex("Exchange")  # the stored rows stay where they are
     merged = incremental.prepared_from_store(spark, store)
     whole = prepare(raw, zones)
     assert merged.count() == whole.count()

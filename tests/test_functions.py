@@ -19,9 +19,21 @@ DURATIONS = [
     ("", None, None),
     (None, None, None),
     ("soon", None, None),
+    ("99999999999999999999999 mins", None, None),
+    ("9999999999999999 days", None, 9999999999999999),
+    ("99999999999999999999999 days 3 hours", None, None),
 ]
 
 
+def test_full_hours_in_a_zone_that_skips_one(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    at = F.lit("2023-03-12 02:30:15.5").cast("timestamp_ntz")
+    found = spark.range(1).select(tf.hour_start(at).cast("string")).first()[0]
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == "2023-03-12 02:00:00"
+
+
 def test_duration_readings(spark):
     df = spark.createDataFrame([(t,) for t, _, _ in DURATIONS], "t string")
     got = df.select(

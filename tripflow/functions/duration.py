@@ -17,34 +17,31 @@ def json_field(response: Column, path: str) -> Column:
     return F.get_json_object(response, path)
 
 
-def _unit_count(text: Column, unit: str) -> Column:
-    """The whole number written before ``unit`` (e.g. 'hour' in '2 hours'), or null."""
+def _number(text: Column, pattern: str) -> Column:
+    """The whole number that ``pattern`` captures; null if there is none or it is too long for a bigint."""
+    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).try_cast("bigint"))
+
+
+def _unit_minutes(text: Column, unit: str, minutes: int) -> Column:
+    """The minutes written in ``unit`` (e.g. 120 for 'hour' in '2 hours'), 0 if the text doesn't name it."""
     pattern = rf"(\d+)\s*{unit}"
-    hit = F.regexp_extract(text, pattern, 1)
-    return F.when(text.rlike(pattern), hit.cast("bigint"))
+    return F.when(text.rlike(pattern), F.try_multiply(_number(text, pattern), F.lit(minutes))).otherwise(0)
 
 
 def minutes_full(text: Column) -> Column:
     """Minutes from a duration text such as '1 day 3 hours' or '1 hour 5 mins'.
 
     Days, hours and minutes may appear in any combination; missing parts count
-    as zero. Null when the text is null or names no unit at all.
+    as zero. Null when the text is null, names no unit at all or holds a number too long to count.
     """
-    days = _unit_count(text, "day")
-    hours = _unit_count(text, "hour")
-    mins = _unit_count(text, "min")
-    total = (
-        F.coalesce(days, F.lit(0)) * 1440
-        + F.coalesce(hours, F.lit(0)) * 60
-        + F.coalesce(mins, F.lit(0))
-    )
-    return F.when(days.isNotNull() | hours.isNotNull() | mins.isNotNull(), total)
+    days, hours = _unit_minutes(text, "day", 1440), _unit_minutes(text, "hour", 60)
+    total = F.try_add(F.try_add(days, hours), _unit_minutes(text, "min", 1))
+    return F.when(text.rlike(r"\d+\s*(day|hour|min)"), total)
 
 
 def minutes_first_number(text: Column) -> Column:
     """The first whole number anywhere in the text, whatever unit follows."""
-    pattern = r"(\d+)"
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).cast("bigint"))
+    return _number(text, r"(\d+)")
 
 
 def minutes_leading_number(text: Column) -> Column:
@@ -53,8 +50,7 @@ def minutes_leading_number(text: Column) -> Column:
     This is the literal reading used by the first scoring rules: '1 hour 5
     mins' gives 1. Null when the text does not start with a number.
     """
-    pattern = r"^\s*(\d+)"
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).cast("bigint"))
+    return _number(text, r"^\s*(\d+)")
 
 
 def duration_minutes(text: Column, mode: str = "full") -> Column:

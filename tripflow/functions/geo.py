@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def make_point(lon: Column, lat: Column) -> Column:
-    """A point struct, longitude first: ``struct<x double, y double>``."""
-    return F.struct(lon.cast("double").alias("x"), lat.cast("double").alias("y"))
-
-
 def format_latlon(lat: Column, lon: Column) -> Column:
     """'lat,lon' text, each number in its shortest round-trip decimal form."""
     return F.concat(lat.cast("double").cast("string"), F.lit(","), lon.cast("double").cast("string"))

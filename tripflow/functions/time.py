@@ -27,6 +27,12 @@ def as_ntz(value) -> Column:
     return c.cast("timestamp_ntz")
 
 
+def hour_start(ts: Column) -> Column:
+    """The full hour at or before a wall-clock time, also where the session's time zone skips that hour."""
+    at = ts.cast("timestamp_ntz")
+    return at - F.make_dt_interval(mins=F.minute(at), secs=F.extract(F.lit("SECOND"), at))
+
+
 def day_of_week(ts: Column) -> Column:
     """Weekday number, Sunday 1 through Saturday 7."""
     return F.dayofweek(ts)

@@ -322,7 +322,7 @@ def backtest(answers: DataFrame, trips: DataFrame) -> DataFrame:
     cube = cx.trip_cube(trips)
     start = F.col("requested_at")
     end = start + F.make_dt_interval(mins=F.col("horizon_minutes"))
-    hours = F.sequence(F.date_trunc("HOUR", start), F.date_trunc("HOUR", end), F.expr("INTERVAL 1 HOUR"))
+    hours = F.sequence(tf.hour_start(start), tf.hour_start(end), F.expr("INTERVAL 1 HOUR"))
     base = answers.select("request_id", "origin", "name", "requested_at", "horizon_minutes")
     probes = base.select(
         "request_id", "origin", "name", start.alias("_from"), end.alias("_to"), F.explode(hours).alias("_hour")
@@ -375,7 +375,7 @@ def cohort_weight_backtest(
     """
     trips = typed(spark, data_dir)
     start = F.col("trip_start_timestamp")
-    hour = F.date_trunc("HOUR", start - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    hour = tf.hour_start(start - F.expr("INTERVAL 1 MICROSECOND"))
     met = trips.where(start.isNotNull()).groupBy(hour.alias("moment"), "name").agg(
         F.sum("trip_total").alias("money"), (F.sum("trip_seconds") / 60).alias("minutes")
     ).where(F.col("moment").between(tf.as_ntz(first), tf.as_ntz(last)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,99 +25,140 @@ _WORD = re.compile(f"[^{_SPACE}]+[{_SPACE}]*")
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _line_windows(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Windows(NamedTuple):
+    """Windows of a block: their rows, first words and ends (as places in the row) and two hashes of their words."""
+
+    rows: np.ndarray
+    at: np.ndarray
+    to: np.ndarray
+    core: np.ndarray
+    window: np.ndarray
+
+    def take(self, which: np.ndarray) -> Windows:
+        return Windows(*(x[which] for x in self))
+
+
+class _Block:
+    """The words of a block and their hashes."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.starts, ends, self.firsts = texts.word_spans(data, offsets, _WORD_BYTES)
+        self.rows = np.repeat(np.arange(len(offsets) - 1), np.diff(self.firsts))
+        self.newlines = np.flatnonzero(data == ord("\n"))
+        self.words = texts.span_hashes(data, self.starts, ends)
+        self.hasher = texts.SpanHasher(self.words)
+
+    def lines(self, size: int) -> Windows:
+        """Each ``size`` consecutive lines that aren't blank."""
+        line = np.searchsorted(self.newlines, self.starts)
+        begins = (np.diff(line, prepend=-1) != 0) | (np.diff(self.rows, prepend=-1) != 0)
+        marked = texts.SpanHasher(texts.mix(self.words + begins))
+        places = np.append(np.flatnonzero(begins), len(self.starts))
+        low, high = places[:-size], places[size:]
+        whole = self.rows[low] == self.rows[high - 1]
+        low, high = low[whole], high[whole]
+        rows = self.rows[low]
+        return Windows(rows, low - self.firsts[rows], high - self.firsts[rows], marked.of(low, high), self.hasher.of(low, high))
+
+    def groups(self) -> Windows:
+        """The windows of ``WINDOW_WORDS`` words, grouped by an anchor that each one chooses by its own words.
+
+        Equal windows have equal anchors. ``core`` is the hash of the ``CORE_WORDS`` words at
+        the anchor, ``window`` that of all words of the group.
+        """
+        places = np.arange(max(0, len(self.starts) - CORE_WORDS + 1))
+        if len(self.starts) < WINDOW_WORDS:
+            return Windows(places[:0], places[:0], places[:0], self.words[:0], self.words[:0])
+        cores = self.hasher.of(places, places + CORE_WORDS)
+        least, step = cores & ~_LOW | places.astype(np.uint64), 1  # the place settles ties
+        while step < SPACING:
+            least = np.minimum(least[:-step], least[step:])
+            step *= 2
+        windows = np.flatnonzero(places[: len(least)] + WINDOW_WORDS <= self.firsts[1:][self.rows[: len(least)]])
+        anchors = (least[windows] & _LOW).astype(np.int64)
+        begins = np.flatnonzero(np.diff(anchors, prepend=-1))
+        low, high = windows[begins], windows[np.append(begins[1:], len(windows))[: len(begins)] - 1] + WINDOW_WORDS
+        anchors, rows = anchors[begins], self.rows[low]
+        whole = texts.mix(self.hasher.of(low, high) + (anchors - low).astype(np.uint64))
+        return Windows(rows, low - self.firsts[rows], high - self.firsts[rows], cores[anchors], whole)
+
+    def members(self, groups: Windows) -> Windows:
+        """The single windows of each group."""
+        sizes = groups.to - groups.at - WINDOW_WORDS + 1
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        rows, at = np.repeat(groups.rows, sizes), np.repeat(groups.at, sizes) + within
+        places = at + self.firsts[rows]
+        return Windows(rows, at, at + WINDOW_WORDS, np.repeat(groups.core, sizes), self.hasher.of(places, places + WINDOW_WORDS))
+
+
+def _all_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> Windows:
+    """Windows of lines and groups of windows of words."""
+    block = _Block(data, offsets)
+    return Windows(*map(np.concatenate, zip(block.lines(size), block.groups(), strict=True)))
+
+
+def _records(batch: pa.RecordBatch, first: int, found: Windows) -> pa.RecordBatch:
+    rows = pa.array(found.rows + first)
+    columns = {"id": batch.column("id").take(rows), "key": batch.column("key").take(rows), "at": pa.array(found.at.astype(np.int32)), "to": pa.array(found.to.astype(np.int32))}
+    columns |= {"core": pa.array(found.core.view(np.int64)), "window": pa.array(found.window.view(np.int64))}
+    return pa.record_batch(list(columns.values()), names=list(columns))
+
+
+def _repeatable_windows(source: DataFrame, size: int, schema: str) -> DataFrame:
+    """All windows but those whose core surely occurs once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, ends, windows = [], [], [], []
-            for row, text in enumerate(batch.column("text").cast(pa.large_binary())):
-                lines = [x for x in map(bytes.strip, (text.as_py() or b"").split(b"\n")) if x]
-                if len(lines) < size:
-                    continue
-                places = [0, *np.cumsum([len(x.split()) for x in lines]).tolist()]
-                for at in range(len(lines) - size + 1):
-                    rows.append(row)
-                    starts.append(places[at])
-                    ends.append(places[at + size])
-                    windows.append(xxhash.xxh3_128_digest(b"\n".join(lines[at : at + size])))
-            took, halves = pa.array(rows, pa.int64()), np.frombuffer(b"".join(windows), np.int64)
-            columns = [batch.column("id").take(took), batch.column("key").take(took), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(halves[::2]), pa.array(halves[1::2])]
-            yield pa.record_batch(columns, names=["id", "key", "at", "to", "core", "window"])
-
-    return run
-
-
-def _word_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The windows of words in a block, grouped by an anchor that each one chooses by its own words.
-
-    Returns each group's row, its first and last window (as places in the row), the hash of
-    the ``CORE_WORDS`` words at its anchor, the hash of all its words, its first window as a
-    place in the block, and the hashes of all windows by that place.
-    """
-    starts, ends, firsts = texts.word_spans(data, offsets, _WORD_BYTES)
-    if len(starts) < WINDOW_WORDS:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none.view(np.uint64), none.view(np.uint64), none, none.view(np.uint64)
-    hasher = texts.SpanHasher(texts.span_hashes(data, starts, ends))
-    places = np.arange(len(starts) - CORE_WORDS + 1)
-    cores = hasher.of(places, places + CORE_WORDS)
-    least, step = cores & ~_LOW | places.astype(np.uint64), 1  # the place settles ties
-    while step < SPACING:
-        least = np.minimum(least[:-step], least[step:])
-        step *= 2
-    rows = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))[: len(least)]
-    windows = np.flatnonzero(places[: len(least)] + WINDOW_WORDS <= firsts[1:][rows])
-    anchors = (least[windows] & _LOW).astype(np.int64)
-    begins = np.flatnonzero(np.diff(anchors, prepend=-1))
-    low, high = windows[begins], windows[np.append(begins[1:], len(windows))[: len(begins)] - 1]
-    anchors, rows = anchors[begins], rows[low]
-    whole = texts.mix(hasher.of(low, high + WINDOW_WORDS) + (anchors - low).astype(np.uint64))
-    each = hasher.of(places[: len(least)], places[: len(least)] + WINDOW_WORDS)
-    return rows, low - firsts[rows], high - firsts[rows], cores[anchors], whole, low, each
-
-
-def _count_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, offsets in texts.blocks(batch.column("text")):
-            cores, counts = np.unique(_word_groups(data, offsets)[3], return_counts=True)
-            yield pa.record_batch([pa.array(cores.view(np.int64)), pa.array(counts)], names=["core", "n"])
-
-
-def _repeated_word_windows(source: DataFrame, id_type: str) -> tuple[DataFrame, DataFrame]:
-    """Windows of ``WINDOW_WORDS`` words that may be repeated, as whole groups and, where copies of a group differ, one by one.
-
-    Equal windows have equal anchors. Inside a common passage the groups around an anchor are
-    equal too, so one row stands for all their windows; only near its ends do they differ.
-    """
-    repeated = source.mapInArrow(_count_cores, "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where("n > 1")
+            for _, _, data, offsets in texts.blocks(batch.column("text")):
+                cores, counts = np.unique(_all_windows(data, offsets, size).core, return_counts=True)
+                yield pa.record_batch([pa.array(cores.view(np.int64)), pa.array(counts)], names=["core", "n"])
+
+    repeated = source.mapInArrow(count, "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where("n > 1")
     shared = source.sparkSession.sparkContext.broadcast(tables.bitmap(repeated, "core", tables.KEY_BITS))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in texts.blocks(batch.column("text")):
-                rows, low, high, cores, whole, begins, each = _word_groups(data, offsets)
-                hit = np.flatnonzero(tables.in_bitmap(shared.value, cores))
-                rows, low, high, begins = pa.array(rows[hit] + first), low[hit], high[hit], begins[hit]
-                sizes = high - low + 1
-                ends = np.append(0, np.cumsum(sizes))
-                members = each[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)].view(np.int64)
-                columns = [batch.column("id").take(rows), batch.column("key").take(rows), pa.array(low.astype(np.int32)), pa.array((high + WINDOW_WORDS).astype(np.int32))]
-                columns += [pa.array(cores[hit].view(np.int64)), pa.array(whole[hit].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(members))]
-                yield pa.record_batch(columns, names=["id", "key", "at", "to", "core", "window", "each"])
-
-    groups = tables.stored(source.mapInArrow(run, f"id {id_type}, key string, at int, to int, core long, window long, each array<long>"), "word-windows")
-    mixed = groups.groupBy("core").agg(F.min("window").alias("a"), F.max("window").alias("b")).where("a != b").select("core")
-    mixed = tables.stored(mixed, "mixed-windows")
-    single = tables.separate(groups, mixed, "core")[0].select("id", "key", "at", "core", F.posexplode("each").alias("i", "window"))
-    single = single.select("id", "key", (F.col("at") + F.col("i")).alias("at"), (F.col("at") + F.col("i") + WINDOW_WORDS).alias("to"), "core", "window")
-    return groups.drop("each"), single
-
-
-def _later(windows: DataFrame, name: str) -> DataFrame:
-    """The windows that have an earlier copy: ``key`` of the text, first word and end."""
+                found = _all_windows(data, offsets, size)
+                hit = np.flatnonzero(tables.in_bitmap(shared.value, found.core))
+                yield _records(batch, first, found.take(hit))
+
+    return tables.stored(source.mapInArrow(search, schema), "windows")
+
+
+def _with_first(windows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Each different window's first place, and the windows that lie at another place than their first."""
     place = F.struct("id", "key", "at")
-    firsts = windows.groupBy("core", "window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    firsts = tables.stored(firsts.select("core", "window", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")), name)
-    return windows.join(firsts, ["core", "window"]).where("key != first_key or at != first_at").select("key", "at", "to")
+    firsts = windows.groupBy("core", "window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = tables.stored(firsts.select("core", "window", "first.*", "n"), name)
+    repeated = firsts.where("n > 1").select("core", "window", F.col("key").alias("first_key"), F.col("at").alias("first_at"))
+    later = windows.join(repeated, ["core", "window"]).where("key != first_key or at != first_at")
+    return firsts, later.select("id", "key", "at", "to")
+
+
+def _single_windows(source: DataFrame, firsts: DataFrame, schema: str) -> DataFrame:
+    """The windows of words in groups that share their core, but not all their words, with another group.
+
+    Inside a common passage the groups around an anchor are equal, so only groups near its ends
+    come here. Of equal groups the first one is enough: the others are repeated as a whole.
+    """
+    mixed = firsts.groupBy("core").agg(F.min("window").alias("a"), F.max("window").alias("b")).where("a != b").select("core")
+    places = firsts.join(mixed, "core", "left_semi").groupBy("id", "key").agg(F.collect_set("at").alias("places"))
+    places = tables.stored(places, "mixed-groups").withColumnsRenamed({"id": "__id", "key": "__key"})
+    holders = tables.separate(source, places, "key", "__key")[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.column("places")
+            for first, end, data, offsets in texts.blocks(batch.column("text")):
+                block = _Block(data, offsets)
+                groups = block.groups()
+                lists = wanted.slice(first, end - first)
+                asked = np.repeat(np.arange(end - first), pc.list_value_length(lists).to_numpy()) << 32 | lists.flatten().to_numpy()
+                yield _records(batch, first, block.members(groups.take(np.isin(groups.rows << 32 | groups.at, asked))))
+
+    joined = holders.join(places, F.col("key").eqNullSafe(F.col("__key")) & F.col("id").eqNullSafe(F.col("__id")))
+    return tables.stored(joined.select("id", "key", "text", "places").mapInArrow(run, schema), "single-windows")
 
 
 def without_words(text: str, spans: list[int]) -> tuple[str, int]:
@@ -171,22 +213,24 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         found = [(x.as_py(), 0) if not at.is_valid else without_words(x.as_py(), at.as_py()) for x, at in zip(texts, spans, strict=True)]
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.int32())], ["text", "removed"])
 
-    key = F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(F.col(text_col), F.lit(""))))
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
     source = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
-    lines = source.mapInArrow(_line_windows(size), f"id {id_type}, key string, at int, to int, core long, window long")
-    groups, single = _repeated_word_windows(source, id_type)
+    schema = f"id {source.schema['id'].dataType.simpleString()}, key long, at int, to int, core long, window long"
+    windows = _repeatable_windows(source, size, schema)
+    firsts, later = _with_first(windows, "first-windows")
+    single = _single_windows(source, firsts, schema)
 
-    later = _later(lines, "repeated-lines").union(_later(groups, "repeated-groups")).union(_later(single, "repeated-words"))
-    spans = later.groupBy("key").agg(F.collect_set(F.expr("shiftleft(cast(at as long), 32) + to")).alias("__spans"))
-    spans = tables.stored(spans.withColumnRenamed("key", "__key"), "later-windows")
+    later = later.union(_with_first(single, "first-single-windows")[1])
+    spans = later.groupBy("id", "key").agg(F.collect_set(F.expr("shiftleft(cast(at as long), 32) + to")).alias("__spans"))
+    spans = tables.stored(spans.withColumnsRenamed({"id": "__id", "key": "__of"}), "later-windows")
 
     def result(rows: DataFrame, text: Column, removed: Column) -> DataFrame:
         out = [text.alias(x) if x == text_col else F.col(f"`{x}`") for x in docs.columns]
         return rows.select(*out, *([removed.alias(removed_col)] if removed_col else []))
 
-    affected, others = tables.separate(docs.withColumn("__key", key), spans, "__key")
-    changed = affected.join(spans, "__key", "left").withColumn("__cut", cut(F.col(text_col), F.col("__spans")))
+    affected, others = tables.separate(docs.withColumn("__key", key), spans, "__key", "__of")
+    same = (F.col("__key") == F.col("__of")) & F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))
+    changed = affected.join(spans, same, "left").withColumn("__cut", cut(F.col(text_col), F.col("__spans")))
     return result(changed, F.col("__cut.text"), F.col("__cut.removed")).union(result(others, F.col(text_col), F.lit(0)))
 
 

@@ -55,13 +55,14 @@ def in_bitmap(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (filter_words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def separate(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+def separate(rows: DataFrame, keys: DataFrame, column: str, key_column: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose ``column`` may be among ``keys`` and those where it surely isn't.
 
     Wide rows that no key concerns are then passed on where they are read, and only the
     others are shuffled for a join. The executors get a filter of 2**KEY_BITS bits.
+    ``key_column`` is the column's name in ``keys``, if it has another one there.
     """
-    wanted = rows.sparkSession.sparkContext.broadcast(bitmap(keys.select(F.xxhash64(column).alias("hash")), "hash", KEY_BITS))
+    wanted = rows.sparkSession.sparkContext.broadcast(bitmap(keys.select(F.xxhash64(key_column or column).alias("hash")), "hash", KEY_BITS))
 
     @F.arrow_udf("boolean")
     def may_be_there(hashes: pa.Array) -> pa.Array:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import duration as du
 from tripflow.functions import geo
+from tripflow.session import stored
 
 DEFAULT_SPEED_KMH = 30.0
 
@@ -111,3 +112,49 @@ def routing_requests(centroids: DataFrame, origin) -> DataFrame:
         o_text.alias("origin_text"),
         geo.format_latlon(F.col("average_latitude"), F.col("average_longitude")).alias("destination_text"),
     ).where(F.col("origin_text").isNotNull())
+
+
+def quickest_chains(drives: DataFrame) -> DataFrame:
+    """The least minutes over all chains of ``drives`` for every pair that a chain connects, and the fewest drives that take them.
+
+    ``drives`` has origin, destination and travel_minutes (not negative). Each pass joins the
+    chains found so far with each other, so their greatest length doubles and a few passes do,
+    however long the longest chain is. Columns: origin, destination, travel_minutes, n_drives.
+    """
+    cost = F.min(F.struct("travel_minutes", "n_drives")).alias("cost")
+
+    def least(chains: DataFrame) -> DataFrame:
+        return stored(chains.groupBy("origin", "destination").agg(cost).select("origin", "destination", "cost.*"), "drive-chains")
+
+    def size(chains: DataFrame) -> tuple:
+        return tuple(chains.agg(F.count("*"), F.sum("travel_minutes"), F.sum("n_drives")).first())
+
+    found = least(drives.where("travel_minutes is not null and origin != destination").select("origin", "destination", "travel_minutes", F.lit(1).alias("n_drives")))
+    before, now = None, size(found)
+    while now != before:
+        first = found.select("origin", F.col("destination").alias("via"), F.col("travel_minutes").alias("m"), F.col("n_drives").alias("n"))
+        longer = first.join(found.withColumnRenamed("origin", "via"), "via").where("origin != destination")
+        longer = longer.select("origin", "destination", (F.col("m") + F.col("travel_minutes")).alias("travel_minutes"), (F.col("n") + F.col("n_drives")).alias("n_drives"))
+        found = least(found.union(longer))
+        before, now = now, size(found)
+    return found
+
+
+def fill_gaps(drives: DataFrame, names: DataFrame) -> DataFrame:
+    """Driving minutes for every ordered pair of ``names`` (column name), with the number of drives they take.
+
+    A pair with a drive of its own keeps that drive's minutes, even if a detour is quicker. A
+    zone reaches itself in 0 minutes. Other pairs take the quickest chain of drives, through any
+    zones; both values are null if none exists.
+    """
+    zones = names.select("name").distinct()
+    pairs = zones.select(F.col("name").alias("origin")).crossJoin(zones.select(F.col("name").alias("destination")))  # the result has every pair
+    own = drives.where("travel_minutes is not null").select("origin", "destination", F.col("travel_minutes").alias("own"))
+    both = pairs.join(own, ["origin", "destination"], "left").join(quickest_chains(drives), ["origin", "destination"], "left")
+
+    def first_of(answered, found):
+        return F.when(F.col("own").isNotNull(), answered).when(F.col("origin") == F.col("destination"), 0).otherwise(F.col(found))
+
+    return both.select(
+        "origin", "destination", first_of(F.col("own"), "travel_minutes").cast("bigint").alias("travel_minutes"), first_of(F.lit(1), "n_drives").cast("int").alias("n_drives")
+    )

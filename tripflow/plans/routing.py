@@ -78,3 +78,12 @@ def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = travel_matrix(spark, data_dir).select("origin", "destination", F.col("travel_minutes").alias("stored_minutes"))
     return flows.join(stored, ["origin", "destination"], "left")
+
+
+def fill_travel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driving minutes between all neighbourhoods, through other zones where no routing answer is usable.
+
+    Scoring leaves out zones without travel minutes, so one failed answer hides a zone.
+    """
+    drives = travel.travel_matrix(tables.route_responses(spark, data_dir))
+    return travel.fill_gaps(drives, tables.neighborhoods(spark, data_dir))

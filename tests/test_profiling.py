@@ -123,3 +123,14 @@ def test_pages_cover_every_row_once(spark, sf0001, tmp_dir):
     rows = {r.ingest_seq: r for r in jobs.trip_page(spark, sf0001, size=10**9).collect()}
     keys = [(rows[by_pos[p]].trip_start_timestamp, by_pos[p]) for p in range(1, n + 1)]
     assert keys == sorted(keys)
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    rows = [(f"k{i}", i, "a") for i in range(3000)] + [("k5", 3000, "b"), ("k7", 3001, "a"), ("k7", 3002, None), (None, 3003, "a"), (None, 3004, "a")]
+    df = spark.createDataFrame(rows, "unique_key string, ingest_seq long, other string")
+    found = {tuple(x) for x in profiling.duplicate_keys(df).collect()}
+    assert found == {("k5", 2, 2, 5, 3000), ("k7", 3, 2, 7, 3002), (None, 2, 1, 3003, 3004)}
+    kept = profiling.rows_of_keys(df, spark.createDataFrame([("k5",), ("k7",), (None,)], "unique_key string"), "unique_key")
+    assert kept.columns == df.columns
+    assert 7 <= kept.count() < 12
+    assert profiling.duplicate_keys(df.limit(0)).count() == 0

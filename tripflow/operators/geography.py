@@ -38,21 +38,37 @@ def zone_centroids(trips: DataFrame) -> DataFrame:
     )
 
 
-def _search_cells(max_km: float, max_abs_lat: float) -> tuple[float, float]:
-    """Cell sizes (lon, lat degrees) so that any two positions within
-    ``max_km`` lie in the same or neighbouring cells.
+def _cell_width(band: Column, height: float, max_km: float) -> Column:
+    """Degrees of longitude that ``max_km`` spans at most in a latitude band or next to it.
 
-    Latitude: the great-circle distance is at least R * dlat. Longitude: by
-    the haversine formula, sin(d / 2R) >= cos(lat) * sin(dlon / 2) for both
-    latitudes at most ``max_abs_lat`` in size.
+    By the haversine formula, sin(d / 2R) >= cos(lat) * sin(dlon / 2) for the latitude farthest
+    from the equator. Around a pole a single cell spans half the circle.
     """
-    r = geo.EARTH_RADIUS_KM
-    dlat = math.degrees(max_km / r)
-    lat_bound = min(89.999, max_abs_lat + dlat)
-    s = math.sin(max_km / (2 * r)) / math.cos(math.radians(lat_bound))
-    dlon = math.degrees(2 * math.asin(min(1.0, s)))
-    margin = 1 + 1e-9
-    return dlon * margin, dlat * margin
+    farthest = F.greatest(F.abs(band - 1), F.abs(band + 2)) * height
+    share = math.sin(max_km / (2 * geo.EARTH_RADIUS_KM)) / F.cos(F.radians(farthest))
+    width = F.when((farthest < 90) & (share < 1), 2 * F.degrees(F.asin(share))).otherwise(180.0)
+    return width * (1 + 1e-9)
+
+
+def near_places(positions: DataFrame, places: DataFrame, max_km: float, lon: str, lat: str) -> DataFrame:
+    """``positions`` with all places of the same or neighbouring cells, one row for each, or one without a place.
+
+    Cells are bands of latitude cut into pieces as wide as ``max_km`` is there, so places near a
+    pole don't widen the cells of a city. Places are copied into the 3x3 cells around them and
+    meet positions by equality; those at the date line are copied to its other side too.
+    """
+    height = math.degrees(max_km / geo.EARTH_RADIUS_KM) * (1 + 1e-9)
+    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    width = _cell_width(F.col("_cy"), height, max_km)
+    known = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    spread = known.select("place_id", "address", F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"), F.explode(around).alias("_dy"))
+    spread = spread.withColumn("_cy", F.floor(F.col("_plat") / height) + F.col("_dy")).withColumn("_w", width)
+    turns = F.array(F.lit(0), F.when(F.col("_plon") + 180 <= F.col("_w"), 360), F.when(180 - F.col("_plon") <= F.col("_w"), -360))
+    spread = spread.withColumn("_turn", F.explode(F.array_compact(turns))).withColumn("_dx", F.explode(around))
+    spread = spread.withColumn("_cx", F.floor((F.col("_plon") + F.col("_turn")) / F.col("_w")) + F.col("_dx")).drop("_dx", "_dy", "_w", "_turn")
+    spread = bounded_broadcast(spread, MAX_BROADCAST_PLACES)
+    keyed = positions.withColumn("_cy", F.floor(F.col(lat) / height)).withColumn("_cx", F.floor(F.col(lon) / width))
+    return keyed.join(spread, ["_cx", "_cy"], "left")
 
 
 def nearest_places(
@@ -65,36 +81,11 @@ def nearest_places(
     """Each position with its nearest place within ``max_km``, or nulls.
 
     ``positions`` should hold distinct (lon, lat) pairs (other columns pass
-    through); ``places`` has place_id, address, latitude, longitude. Places
-    are copied into the 3x3 neighbouring grid cells and joined to positions
-    on the cell (an equality join), so each position only measures places
-    that can be within the radius. Ties go to the smallest place_id. Adds
-    place_id, address and distance_km.
+    through); ``places`` has place_id, address, latitude, longitude. Each position
+    only measures places of nearby cells (see ``near_places``). Ties go to the
+    smallest place_id. Adds place_id, address and distance_km.
     """
-    bound = places.select(F.max(F.abs("latitude"))).first()[0]
-    dlon, dlat = _search_cells(float(max_km), float(bound or 0.0))
-    neighbours = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    spread = (
-        places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select(
-            "place_id",
-            "address",
-            F.col("latitude").alias("_plat"),
-            F.col("longitude").alias("_plon"),
-            F.explode(neighbours).alias("_dx"),
-        )
-        .withColumn("_dy", F.explode(neighbours))
-        .withColumns(
-            {
-                "_cx": F.floor(F.col("_plon") / dlon) + F.col("_dx"),
-                "_cy": F.floor(F.col("_plat") / dlat) + F.col("_dy"),
-            }
-        )
-        .drop("_dx", "_dy")
-    )
-    spread = bounded_broadcast(spread, MAX_BROADCAST_PLACES)
-    keyed = positions.withColumns({"_cx": F.floor(F.col(lon) / dlon), "_cy": F.floor(F.col(lat) / dlat)})
-    joined = keyed.join(spread, ["_cx", "_cy"], "left")
+    joined = near_places(positions, places, float(max_km), lon, lat)
     dist = geo.haversine_km(F.col(lat), F.col(lon), F.col("_plat"), F.col("_plon"))
     candidate = F.when(
         dist <= F.lit(float(max_km)),

@@ -18,6 +18,8 @@ NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleTyp
 QUARTILES = (0.25, 0.5, 0.75)
 #: Exact quartiles rank about 12 values in ``BRACKET_ACCURACY`` of each column.
 BRACKET_ACCURACY = 100_000
+#: The filter of ``rows_of_keys`` then has at most a million rows of 64 bits.
+KEY_FILTER_BITS = 26
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -119,15 +121,31 @@ def value_counts(df: DataFrame, column: str, keep_null: bool = False) -> DataFra
     return src.groupBy(column).count().orderBy(F.col("count").desc(), F.col(column).asc())
 
 
+def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be among ``keys``: all that are, and few others.
+
+    ``keys`` becomes a filter of 2**KEY_FILTER_BITS bits, 64 to a row, that is broadcast to the
+    scan of ``df``; its size doesn't grow with the number of keys. A full filter lets all rows through.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_FILTER_BITS)
+    word, bit = F.shiftrightunsigned(place, 6), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(`{key}`), {64 - KEY_FILTER_BITS}) & 63 as int))")
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
+    marked = df.withColumns({"_word": word, "_bit": bit})
+    return marked.join(F.broadcast(words), "_word").where(F.col("_mask").bitwiseAND(F.col("_bit")) != 0).select(*df.columns)
+
+
 def duplicate_keys(df: DataFrame, key: str = "unique_key", order_by: str = "ingest_seq") -> DataFrame:
     """Keys held by two or more rows: n_rows, n_versions, first_seq, last_seq.
 
     A version is a distinct row when ``order_by`` is ignored; nulls compare
-    equal and NaN equals NaN (Spark normalises both in grouping).
+    equal and NaN equals NaN (Spark normalises both in grouping). Keys are
+    counted first, so that only rows of repeated ones are shuffled whole.
     """
     others = [c for c in df.columns if c not in (key, order_by)]
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
     return (
-        df.groupBy(key)
+        rows_of_keys(df, repeated, key)
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(F.struct(*others)).alias("n_versions"),

@@ -13,6 +13,7 @@ from tripflow.llm import tables, texts
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
+LEAST_WORDS = 5
 FILTER_BITS = 24
 
 #: Digits, lower-case ASCII letters and every byte of other characters.
@@ -164,8 +165,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     )
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold an occurrence of a benchmark window."""
+def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", least: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the rows that hold an occurrence of a benchmark window.
+
+    Items of fewer than ``least`` words are left out: an answer like "yes" stands in most
+    documents. Rows with null or empty texts stay, as do repeated rows and all columns.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), F.lit(1))
+    items = items.where(F.size(words) >= least)
     keyed = docs.withColumn("__key", F.md5(F.coalesce(F.col(text_col), F.lit(""))))
     hits = benchmark_hits(keyed.select("__key", F.col(text_col).alias("text")), items, id_col="__key")
     keys = tables.stored(hits.where("n_hit > 0").select(F.col("id").alias("__key")).distinct(), "contaminated")

@@ -77,6 +77,13 @@ def test_links_within_three_bits(spark):
             assert (a ^ b).bit_count() > 3 or (a, b) in met
 
 
+def test_keys_of_links_are_not_broadcast(spark):
+    # There are dozens of keys for each fingerprint, so the driver can't hold them where it can hold the fingerprints.
+    found = simhash.links(spark.createDataFrame([(0,), (1,), (1 << 40,)], "fingerprint long"))
+    assert {(x.one, x.two) for x in found.collect()} == {(0, 1), (0, 1 << 40), (1, 1 << 40)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates(spark):
     rng = random.Random(5)
     base = words(rng, 2000).split()

@@ -136,6 +136,15 @@ def _keys(stored: bool):
     return run
 
 
+def links(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
+    """Pairs ``one``, ``two`` of the distinct fingerprints in ``prints`` that differ in at most ``most`` bits, some more than once."""
+    near = prints.select("fingerprint").mapInArrow(_keys(False), "key int, one long")
+    # Spark takes the keys to be as small as the fingerprints and would broadcast them, but there are dozens for each.
+    wide = prints.select("fingerprint").mapInArrow(_keys(True), "key int, two long").hint("merge")
+    close = F.bit_count(F.col("one").bitwiseXOR(F.col("two"))) <= most
+    return near.join(wide, "key").where((F.col("one") < F.col("two")) & close).select("one", "two")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
     """Group texts whose SimHash fingerprints differ in at most ``most`` (up to 3) bits, directly or by way of others.
 
@@ -156,10 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marks = tables.stored(source.mapInArrow(_fingerprints(width), f"id {id_type}, fingerprint long"), "simhash")
     prints = tables.stored(marks.groupBy("fingerprint").agg(F.min("id").alias("least")), "simhash-distinct")
 
-    near = prints.select("fingerprint").mapInArrow(_keys(False), "key int, one long")
-    wide = prints.select("fingerprint").mapInArrow(_keys(True), "key int, two long")
-    links = near.join(wide, "key").where((F.col("one") < F.col("two")) & (F.bit_count(F.col("one").bitwiseXOR(F.col("two"))) <= most))
-    roots = components.connected(links.select("one", "two")).withColumnRenamed("node", "fingerprint")
+    roots = components.connected(links(prints, most)).withColumnRenamed("node", "fingerprint")
 
     members = roots.join(prints, "fingerprint")
     least = members.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -54,3 +54,16 @@ def test_sample_per_key_with_a_hot_key(spark):
     raw = skewed_raw(spark)
     picked = cleaning.sample_per_key(cleaning.complete_trips(raw), "unique_key", "ingest_seq", 3)
     assert picked.where(F.col("unique_key") == "hot-key").count() == 1
+
+
+def test_only_rows_of_repeated_keys_are_shuffled_whole(spark, tmp_dir):
+    skewed_raw(spark).withColumn("unique_key", F.expr("if(ingest_seq > 2990, null, unique_key)")).write.parquet(f"{tmp_dir}/raw")
+    raw = spark.read.parquet(f"{tmp_dir}/raw")
+    complete = cleaning.complete_trips(raw)
+    repeated, single = cleaning.split_by_repeats(complete, "unique_key", among=raw)
+    assert repeated.count() < 1100 and repeated.count() + single.count() == complete.count()
+    assert single.where("unique_key = 'hot-key'").isEmpty()
+    whole = deduplicated(raw, whole=True)
+    assert whole.columns == schema.CLEAN_TRIP_COLUMNS
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, deduplicated(raw).collect()))
+    assert "Exchange hashpartitioning(unique_key" not in single._jdf.queryExecution().executedPlan().toString()

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from tripflow.schema import SPARSE_COLUMNS
 
+FILTER_BITS = 25
+
 
 def is_missing(df: DataFrame, column: str) -> Column:
     """Null, or NaN for floating-point columns."""
@@ -60,6 +62,25 @@ def dedup_first(df: DataFrame, key: str = "unique_key", order_by: str = "ingest_
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def split_by_repeats(df: DataFrame, key: str, among: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``df`` as the rows whose ``key`` may occur more than once, and the rows whose key surely doesn't.
+
+    Wide rows with a key of their own then stay where they are read, and only the others are shuffled.
+    Keys are counted in ``among``, which holds all rows of ``df`` and perhaps more (default: ``df``), by
+    their hashes alone. A filter of 2**FILTER_BITS bits, 64 a row, tells the repeated ones to all tasks; a
+    full filter only sends more rows to the first part.
+    """
+    place = lambda hash_: F.shiftrightunsigned(hash_, 64 - FILTER_BITS)
+    word = lambda hash_: F.shiftrightunsigned(hash_, 64 - FILTER_BITS + 6)
+    counts = (df if among is None else among).groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counts.where("_n > 1").select(word("_hash").alias("_word"), place("_hash").alias("_place"))
+    words = repeated.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, cast(_place & 63 as int)))").alias("_bits"))
+    marked = df.withColumn("_word", word(F.xxhash64(key))).join(F.broadcast(words), "_word", "left")
+    bit = F.getbit("_bits", place(F.xxhash64(key)).bitwiseAND(F.lit(63)).cast("int"))
+    marked = marked.withColumn("_there", F.coalesce(bit == 1, F.lit(False)))
+    return marked.where("_there").select(*df.columns), marked.where("not _there").select(*df.columns)
+
+
 def sample_per_key(df: DataFrame, key: str, row_id: str, seed: int) -> DataFrame:
     """Keep one pseudo-randomly chosen row per key, reproducible for a seed.
 

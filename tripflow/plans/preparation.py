@@ -20,31 +20,39 @@ from tripflow.sources.files import write_parquet
 PREPARED_COLUMNS = schema.CLEAN_TRIP_COLUMNS + ["name", "cartodb_id"]
 
 
-def deduplicated(raw: DataFrame) -> DataFrame:
-    """Complete trips, first row per unique_key by ingest_seq."""
-    return cleaning.dedup_first(cleaning.complete_trips(raw), "unique_key", "ingest_seq")
+def deduplicated(raw: DataFrame, whole: bool = False) -> DataFrame:
+    """Complete trips, first row per unique_key by ingest_seq.
+
+    By default one scan and one shuffle, which carries the columns that are used later. With
+    ``whole``, for results with most columns, only rows of repeated keys are shuffled; that takes three scans.
+    """
+    complete = cleaning.complete_trips(raw)
+    if not whole:
+        return cleaning.dedup_first(complete, "unique_key", "ingest_seq")
+    repeated, single = cleaning.split_by_repeats(complete, "unique_key", among=raw)
+    return single.union(cleaning.dedup_first(repeated, "unique_key", "ingest_seq"))
 
 
-def prepare(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.DEFAULT_CELL_DEG) -> DataFrame:
+def prepare(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.DEFAULT_CELL_DEG, whole: bool = False) -> DataFrame:
     """Clean, keep the first complete row per key, tag the containing zones.
 
-    One shuffle (by unique_key, for the dedup); the zone join is map-side
+    One shuffle (by unique_key, for the dedup; ``whole`` as there); the zone join is map-side
     against the broadcast grid index. One row per (unique_key, zone).
     """
     schema.require_columns(raw, schema.REQUIRED_TRIP_COLUMNS, "raw trips")
     schema.require_columns(zones, schema.REQUIRED_ZONE_COLUMNS, "zones")
-    zoned = spatial.spatial_join(deduplicated(raw), zones.select("cartodb_id", "name", "geometry"), cell_deg=cell_deg)
+    zoned = spatial.spatial_join(deduplicated(raw, whole), zones.select("cartodb_id", "name", "geometry"), cell_deg=cell_deg)
     return zoned.select(*PREPARED_COLUMNS)
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
     """Lazy prepared trips of a data folder."""
-    return prepare(tables.raw_trips(spark, data_dir), tables.neighborhoods(spark, data_dir))
+    return prepare(tables.raw_trips(spark, data_dir), tables.neighborhoods(spark, data_dir), whole=whole)
 
 
-def typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
     """Lazy normalized (typed) trips of a data folder."""
-    return normalize(prepared(spark, data_dir))
+    return normalize(prepared(spark, data_dir, whole))
 
 
 def reject_reasons(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.DEFAULT_CELL_DEG) -> DataFrame:
@@ -69,13 +77,14 @@ def reject_reasons(raw: DataFrame, zones: DataFrame, cell_deg: float = spatial.D
     # The first sequence of each repeated key is aggregated (partial per task)
     # and stored. Both sides of the join back are then plain tables, which lets
     # adaptive execution split a key that holds a third of all rows.
-    repeated = complete.groupBy("unique_key").agg(F.min("ingest_seq").alias("_first"), F.count("*").alias("_n"))
+    maybe, single = cleaning.split_by_repeats(complete, "unique_key", among=raw)
+    repeated = maybe.groupBy("unique_key").agg(F.min("ingest_seq").alias("_first"), F.count("*").alias("_n"))
     path = run_dir(raw.sparkSession, "repeated_keys")
     write_parquet(repeated.where("_n > 1").drop("_n"), path)
-    ranked = complete.join(raw.sparkSession.read.parquet(path), "unique_key", "left")
+    ranked = maybe.join(raw.sparkSession.read.parquet(path), "unique_key", "left").select(*complete.columns, "_first")
     later = F.coalesce(F.col("ingest_seq") > F.col("_first"), F.lit(False))
     dupes = ranked.where(later).drop("_first").withColumn("reason", F.lit("duplicate_key"))
-    firsts = ranked.where(~later).drop("_first")
+    firsts = single.union(ranked.where(~later).drop("_first"))
     outside = (
         spatial.zone_match_count(firsts, zones.select("cartodb_id", "name", "geometry"), cell_deg=cell_deg)
         .where(F.col("n_zones") == 0)
@@ -96,13 +105,13 @@ def prepare_trips(spark: SparkSession, data_dir: str, output_path: str | None =
     Returns the published table as read back.
     """
     path = output_path or run_dir(spark, "prepared_trips")
-    write_parquet(prepared(spark, data_dir), path)
+    write_parquet(prepared(spark, data_dir, whole=True), path)
     return spark.read.parquet(path).select(*PREPARED_COLUMNS)
 
 
 def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared trips with typed timestamps and a Sunday-first weekday number."""
-    return typed(spark, data_dir)
+    return typed(spark, data_dir, whole=True)
 
 
 def drop_trips_missing_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +127,14 @@ def drop_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_first_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first complete row of every trip key in export order."""
-    return deduplicated(tables.raw_trips(spark, data_dir))
+    return deduplicated(tables.raw_trips(spark, data_dir), whole=True)
 
 
 def sample_one_per_key(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One seeded pseudo-random complete row per trip key."""
-    complete = cleaning.complete_trips(tables.raw_trips(spark, data_dir))
-    return cleaning.sample_per_key(complete, "unique_key", "ingest_seq", seed)
+    raw = tables.raw_trips(spark, data_dir)
+    repeated, single = cleaning.split_by_repeats(cleaning.complete_trips(raw), "unique_key", among=raw)
+    return single.union(cleaning.sample_per_key(repeated, "unique_key", "ingest_seq", seed))
 
 
 def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +229,7 @@ def prepare_files(spark: SparkSession, trips_path: str, zones_path: str, output_
     if missing := [c for c in schema.REQUIRED_ZONE_COLUMNS if c not in named]:
         raise schema.MissingColumnsError(f"zone file lacks required columns: {', '.join(missing)}")
     geojson.log_unreadable(features)
-    trips = prepare(parsed(read_trips_csv(spark, trips_path), "trip_rows"), features)
+    trips = prepare(parsed(read_trips_csv(spark, trips_path), "trip_rows"), features, whole=True)
     property_ = lambda name, kind: F.col("properties")[name].cast(kind).alias(name)
     labels = features.select("cartodb_id", property_("sec_name", "string"), property_("shape_area", "double"), property_("shape_len", "double"))
     path = output_path or run_dir(spark, "prepared_files")

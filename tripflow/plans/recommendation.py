@@ -132,17 +132,17 @@ def cohort_sizes(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
 
 def recent_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
     """Trips of the last ``weeks`` weeks in ``as_of``'s hour."""
-    return co.cohort_recent(typed(spark, data_dir), as_of, weeks)
+    return co.cohort_recent(typed(spark, data_dir, whole=True), as_of, weeks)
 
 
 def month_weekday_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Earlier-year trips in ``as_of``'s month on its weekday."""
-    return co.cohort_month_weekday(typed(spark, data_dir), as_of)
+    return co.cohort_month_weekday(typed(spark, data_dir, whole=True), as_of)
 
 
 def same_day_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Earlier-year trips on ``as_of``'s month and day."""
-    return co.cohort_same_day(typed(spark, data_dir), as_of)
+    return co.cohort_same_day(typed(spark, data_dir, whole=True), as_of)
 
 
 # ------------------------------------------------------ many moments at once

@@ -108,7 +108,7 @@ def read_months(spark: SparkSession, path: str, as_of=None, weeks: int = co.DEFA
 def publish_trips_by_month(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Publish typed trips by year and month; rows written per partition."""
     path = output_path or run_dir(spark, "trips_by_month")
-    publish_by_month(typed(spark, data_dir), path)
+    publish_by_month(typed(spark, data_dir, whole=True), path)
     return spark.read.parquet(path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -134,7 +134,7 @@ def save_scoring_tables(
     one row per table with its row count.
     """
     catalog.ensure_database(spark, database, shared_dir(spark, "warehouse"))
-    trips = typed(spark, data_dir)
+    trips = typed(spark, data_dir, whole=True)
     # One pass over the trips: the rows of any cohort, flagged, checkpointed
     # (small next to the history), then split into the three tables.
     flags = co.cohort_flags(F.col("trip_start_timestamp"), as_of, weeks)

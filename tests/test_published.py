@@ -103,3 +103,8 @@ def test_zone_flows_cover_every_prepared_trip(spark, sf0001):
     stays = flows[flows.destination.isna()].set_index("origin").n_trips.to_dict()
     inside = spatial.spatial_join(preparation.prepared(spark, sf0001).drop("name", "cartodb_id"), tables.neighborhoods(spark, sf0001), "dropoff_longitude", "dropoff_latitude")
     assert sum(stays.values()) == len(trips) - inside.count()
+
+
+def test_exported_range_is_compressed(spark, sf0001, tmp_dir):
+    rows = publishing.export_trip_range(spark, sf0001, output_path=f"{tmp_dir}/range")
+    assert rows.inputFiles() and all(x.endswith(".csv.gz") for x in rows.inputFiles())

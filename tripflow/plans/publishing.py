@@ -22,7 +22,7 @@ EXPORT_START = "2020-11-01 00:00:00"
 EXPORT_END = "2023-11-01 00:00:00"
 
 
-def export_range(raw: DataFrame, start: str, end: str, path: str) -> None:
+def export_range(raw: DataFrame, start: str, end: str, path: str, compression: str = "none") -> None:
     """Write every raw row whose start lies in ``[start, end)`` to a CSV folder.
 
     One distributed scan and write (no paging): each task writes its own part
@@ -31,7 +31,7 @@ def export_range(raw: DataFrame, start: str, end: str, path: str) -> None:
     """
     ts = tf.parse_timestamp(F.col("trip_start_timestamp"))
     chosen = tables.extract_range(raw.withColumn("_ts", ts), F.col("_ts"), start, end).select(*raw.columns)
-    files.write_csv(chosen, path)
+    files.write_csv(chosen, path, compression=compression)
 
 
 def export_trip_range(
@@ -40,11 +40,12 @@ def export_trip_range(
     start: str = EXPORT_START,
     end: str = EXPORT_END,
     output_path: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
-    """Export raw trips in a time range to CSV; returns the rows read back."""
+    """Export raw trips in a time range to compressed CSV files; returns the rows read back."""
     path = output_path or run_dir(spark, "trip_range")
     raw = tables.raw_trips(spark, data_dir)
-    export_range(raw, start, end, path)
+    export_range(raw, start, end, path, compression)
     return files.read_csv(spark, path, raw.schema, null_tokens=())
 
 
@@ -59,10 +60,11 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in schema.REQUIRED_TRIP_COLUMNS if c not in header]
     if missing:
         raise schema.MissingColumnsError(f"CSV header lacks required columns: {', '.join(missing)}")
-    misfits = files.count_misfits(spark, path, schema.RAW_TRIP_SCHEMA).where("n_misfit > 0").collect()
+    text = files.read_csv_text(spark, path, schema.RAW_TRIP_SCHEMA)  # once, as the records of large files are written for it
+    misfits = files.misfits(text, schema.RAW_TRIP_SCHEMA).where("n_misfit > 0").collect()
     if misfits:
         log.warning("%s: fields that do not fit their type: %s", path, {x.column_name: x.n_misfit for x in misfits})
-    return files.read_csv(spark, path, schema.RAW_TRIP_SCHEMA)
+    return files.typed_fields(text, schema.RAW_TRIP_SCHEMA)
 
 
 def trip_csv_misfits(spark: SparkSession, path: str) -> DataFrame:

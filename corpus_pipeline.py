@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return decontaminate.without_benchmark(docs, tables.read(spark, data_dir, "benchmark"))
+    return decontaminate.without_benchmark(docs, tables.read(spark, data_dir, "benchmark"), least=decontaminate.LEAST_WORDS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

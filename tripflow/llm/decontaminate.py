@@ -165,10 +165,10 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     )
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", least: int = LEAST_WORDS) -> DataFrame:
+def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", least: int = 1) -> DataFrame:
     """``docs`` without the rows that hold an occurrence of a benchmark window.
 
-    Items of fewer than ``least`` words are left out: an answer like "yes" stands in most
+    Items of fewer than ``least`` words are left out; an answer like "yes" stands in most
     documents. Rows with null or empty texts stay, as do repeated rows and all columns.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), F.lit(1))

@@ -1,5 +1,6 @@
 """Files, the batch store, incremental merges and catalog tables."""
 
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,9 @@ def test_trip_csv_misfits_counts_rows(spark, tmp_dir):
     assert publishing.trip_csv_misfits(spark, path).first().n_rows_misfit == 1
     rows = publishing.read_trips_csv(spark, path).collect()
     assert [r.trip_seconds for r in rows] == [600, None] and [r.ingest_seq for r in rows] == [5, None]
+
+
+def test_tables_of_hexadecimal_keys_are_written_compactly(spark, tmp_dir):
+    files.write_parquet(spark.range(20_000).select(F.sha1(F.col("id").cast("string")).alias("unique_key")).coalesce(1), tmp_dir)
+    size = sum(x.stat().st_size for x in Path(tmp_dir).glob("*.parquet"))
+    assert size < 20_000 * 30  # 20 bytes of each key can't be saved

@@ -1,8 +1,11 @@
 """Streaming jobs against their batch counterparts, with a stop and restart."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow import schema
 from tripflow.plans import preparation
 from tripflow.plans.incremental import prepared_from_store
 from tripflow.sources import tables
@@ -57,3 +60,32 @@ def test_daily_rates_stream_counts_every_trip(spark, sf0001, tmp_dir):
     assert _rows(got.select("name", "trip_date", "n_trips", "total_seconds")) == _rows(
         want.select("name", "trip_date", "n_trips", "total_seconds")
     )
+
+
+def test_stream_keeps_keys_and_not_rows_in_its_state(spark, sf0001, tmp_dir):
+    # Trips made up for the test: each key comes twice in the first batch, its first row last, and again later.
+    wide = F.concat(*[F.sha2(F.concat_ws("-", "key", F.lit(i)), 512) for i in range(20)])
+    made = {"unique_key": F.concat(F.lit("k"), "key"), "ingest_seq": F.col("seq"), "company": wide, "pickup_latitude": F.lit(0.5), "pickup_longitude": F.lit(0.5)}
+
+    def value(field):
+        if field.name in made:
+            return made[field.name].cast(field.dataType).alias(field.name)
+        return F.lit("x" if field.dataType.simpleString() == "string" else 1).cast(field.dataType).alias(field.name)
+
+    def rows(first_seq, keys):
+        seq = F.col("id") + first_seq
+        numbered = spark.range(2 * keys, numPartitions=1).select((F.col("id") % keys).alias("key"), (2 * keys + 2 * first_seq - seq).alias("seq"))
+        return numbered.select(*[value(x) for x in schema.RAW_TRIP_SCHEMA.fields])
+
+    zone = '{"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]]}'
+    zones = spark.createDataFrame([(1, "Here", zone)], "cartodb_id long, name string, geometry string")
+    source, store, ck = f"{tmp_dir}/source", f"{tmp_dir}/store", f"{tmp_dir}/ck"
+    for extract in (rows(0, 500), rows(5000, 510)):
+        extract.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema.RAW_TRIP_SCHEMA).parquet(source)
+        start_prepare_stream(stream, zones, store, ck).awaitTermination()
+    got = {x.unique_key: x.ingest_seq for x in prepared_from_store(spark, store).select("unique_key", "ingest_seq").collect()}
+    first = {f"k{i}": 500 - i for i in range(500)}
+    later = {f"k{i}": 2 * 510 + 5000 - 510 - i for i in range(500, 510)}
+    assert got == first | later
+    assert sum(x.stat().st_size for x in Path(ck, "state").rglob("*") if x.is_file()) < 500_000  # the rows' texts take 1.3 MB

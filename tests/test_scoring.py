@@ -178,3 +178,20 @@ def test_scores_do_not_depend_on_the_session_time_zone(spark, trips):
         assert batch["A"] == pytest.approx(2.3, abs=1e-9)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_best_zone_of_a_request(spark):
+    # Made up for the test: of equal potentials the first name wins; unreachable zones and those without a rate don't count.
+    at = dt.datetime(2023, 10, 25, 8, 30)
+    requests = spark.createDataFrame([(1, "t", "A", at, 60), (2, "t", "B", at, 60), (3, "t", "C", at, 60)], "request_id long, taxi_id string, origin string, requested_at timestamp_ntz, horizon_minutes int")
+    day = dt.datetime(2023, 10, 24, 8, 15)
+    trips = [("A", day, 10.0, 600), ("C", day, 10.0, 600), ("B", day, 10.0, 600), ("D", day, 90.0, 600), ("E", day, 5.0, 0)]
+    trips = spark.createDataFrame(trips, "name string, trip_start_timestamp timestamp_ntz, trip_total double, trip_seconds long")
+    minutes = [("A", "C", 10.0), ("A", "B", 10.0), ("A", "A", 20.0), ("A", "D", None), ("A", "E", 1.0), ("B", "D", 70.0), ("B", "E", 1.0), ("C", "E", 1.0)]
+    matrix = spark.createDataFrame(minutes, "origin string, destination string, travel_minutes double")
+    answers = rec.answer_requests(trips, requests, None, matrix=matrix)
+    assert "Window" not in answers._jdf.queryExecution().optimizedPlan().toString()  # a request stays one row
+    got = {x.request_id: (x.name, x.final_potential) for x in answers.collect()}
+    assert got.keys() == {1, 2}
+    assert got[1] == ("B", pytest.approx(0.2 * 1 * 0.2 * 0.1 * 50))
+    assert got[2] == ("D", pytest.approx(0.2 * 9 * 0.2 * 0.1 * -10))

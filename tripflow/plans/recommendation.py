@@ -245,7 +245,8 @@ def answer_requests(
     """The best zone for each matched request (origin, requested_at, horizon).
 
     One batch scoring over the distinct request times, then each request is
-    joined to its moment's blends and its origin's travel minutes. ``cube``
+    joined to its moment's blends and its origin's travel minutes. Both come as
+    one row with an entry for each zone, so a request stays one row. ``cube``
     or ``cubes`` may replace ``trips`` (see ``contexts.trip_cube`` and
     ``contexts.history_cubes``), and a precomputed travel ``matrix`` (origin,
     destination, travel_minutes) may replace ``routes``.
@@ -255,18 +256,21 @@ def answer_requests(
     blends = batch_blends(trips, moments, ["moment"], weeks, weekday_mode, cube=cube, cubes=cubes, weights=weights)
     if matrix is None:
         matrix = travel.travel_matrix(routes, duration_mode)
-    matrix = matrix.select("origin", F.col("destination").alias("name"), "travel_minutes")
+    drive = F.struct(F.col("destination").alias("name"), "travel_minutes")
+    drives = matrix.where(F.col("destination").isNotNull()).groupBy("origin").agg(F.map_from_entries(F.collect_list(drive)).alias("minutes"))
+    known = blends.where(F.col("revenue_potential").isNotNull())
+    options = known.groupBy(F.col("moment").alias("requested_at")).agg(F.collect_list(F.struct("name", "revenue_potential")).alias("options"))
     reqs = requests.select("request_id", "taxi_id", "origin", "requested_at", "horizon_minutes")
-    scored = (
-        reqs.join(blends.withColumnRenamed("moment", "requested_at"), "requested_at")
-        .join(matrix, ["origin", "name"])
-        .withColumn(
-            "final_potential",
-            F.col("revenue_potential") * (F.col("horizon_minutes") - F.col("travel_minutes")),
-        )
-    )
-    best = scoring.best_per_group(scored, ["request_id"])
-    return best.select("request_id", "taxi_id", "origin", "requested_at", "name", "final_potential")
+
+    def scored(zone: Column) -> Column:
+        left = F.col("horizon_minutes") - F.try_element_at("minutes", zone["name"])
+        return F.struct((zone["revenue_potential"] * left).alias("final_potential"), zone["name"].alias("name"))
+
+    # Of the zones with the best potential, the first by name.
+    asked = reqs.join(options, "requested_at").join(drives, "origin").withColumn("scores", F.transform("options", scored))
+    best = asked.withColumn("final_potential", F.array_max("scores.final_potential")).where(F.col("final_potential").isNotNull())
+    name = F.array_min(F.filter("scores", lambda x: x["final_potential"] == F.col("final_potential"))["name"])
+    return best.select("request_id", "taxi_id", "origin", "requested_at", name.alias("name"), "final_potential")
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:

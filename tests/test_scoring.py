@@ -180,6 +180,11 @@ def test_scores_do_not_depend_on_the_session_time_zone(spark, trips):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+@pytest.mark.parametrize("job", [rec.recommend_for_requests])
+def test_batches_of_requests_prepare_the_trips_once(spark, sf0001, job):
+    assert not any("taxi_trips" in x for x in job(spark, sf0001).inputFiles())
+
+
 def test_best_zone_of_a_request(spark):
     # Made up for the test: of equal potentials the first name wins; unreachable zones and those without a rate don't count.
     at = dt.datetime(2023, 10, 25, 8, 30)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import cohorts as co
 from tripflow.functions import time as tf
+from tripflow.session import stored
 
 _SUMS = ["n", "paid", "secs"]
 
@@ -119,7 +120,7 @@ def context_sums(
         if cube is None:
             if trips is None:
                 raise ValueError("give the trips, their cube or its aggregates")
-            cube = trip_cube(trips)
+            cube = stored(trip_cube(trips), "trip-cube")  # all four aggregates read it
         cubes = history_cubes(cube)
 
     whole_days = _per_value(

@@ -16,7 +16,7 @@ from tripflow.operators import cohorts as co
 from tripflow.operators import contexts as cx
 from tripflow.operators import geography, scoring, travel
 from tripflow.plans.preparation import typed
-from tripflow.session import bounded_broadcast
+from tripflow.session import bounded_broadcast, stored
 from tripflow.sources import tables
 
 DEFAULT_AS_OF = "2023-10-25 08:30:00"
@@ -282,12 +282,12 @@ def recommend_for_requests(spark: SparkSession, data_dir: str, weeks: int = co.D
 def scoring_mode_comparison(spark: SparkSession, data_dir: str, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
     """Corrected against literal recommendations for every request."""
     reqs = matched_requests(tables.ride_requests(spark, data_dir), tables.neighborhoods(spark, data_dir))
-    trips = typed(spark, data_dir)
+    cube = stored(cx.trip_cube(typed(spark, data_dir)), "trip-cube")
     routes = tables.route_responses(spark, data_dir)
-    a = answer_requests(trips, reqs, routes, weeks, literal=False).select(
+    a = answer_requests(None, reqs, routes, weeks, literal=False, cube=cube).select(
         "request_id", F.col("name").alias("name_default"), F.col("final_potential").alias("potential_default")
     )
-    b = answer_requests(trips, reqs, routes, weeks, literal=True).select(
+    b = answer_requests(None, reqs, routes, weeks, literal=True, cube=cube).select(
         "request_id", F.col("name").alias("name_literal"), F.col("final_potential").alias("potential_literal")
     )
     both = a.join(b, "request_id", "full")

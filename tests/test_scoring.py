@@ -180,7 +180,7 @@ def test_scores_do_not_depend_on_the_session_time_zone(spark, trips):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-@pytest.mark.parametrize("job", [rec.recommend_for_requests, rec.scoring_mode_comparison])
+@pytest.mark.parametrize("job", [rec.recommend_for_requests, rec.recommendation_backtest, rec.scoring_mode_comparison])
 def test_batches_of_requests_prepare_the_trips_once(spark, sf0001, job):
     assert not any("taxi_trips" in x for x in job(spark, sf0001).inputFiles())
 

@@ -313,7 +313,7 @@ def request_time_context(spark: SparkSession, data_dir: str, weeks: int = co.DEF
 
 
 
-def backtest(answers: DataFrame, trips: DataFrame) -> DataFrame:
+def backtest(answers: DataFrame, trips: DataFrame | None, cube: DataFrame | None = None) -> DataFrame:
     """What each answered request would actually have met.
 
     For every answer (request_id, origin, requested_at, horizon_minutes,
@@ -322,8 +322,10 @@ def backtest(answers: DataFrame, trips: DataFrame) -> DataFrame:
     Trips are reduced to per (zone, date, hour, start) sums first and each
     answer joins the one or few hours its horizon spans on (zone, date,
     hour), so the work per answer is bounded by the horizon, not by trips.
+    These sums may be given as ``cube`` instead of the trips.
     """
-    cube = cx.trip_cube(trips)
+    if cube is None:
+        cube = cx.trip_cube(trips)
     start = F.col("requested_at")
     end = start + F.make_dt_interval(mins=F.col("horizon_minutes"))
     hours = F.sequence(tf.hour_start(start), tf.hour_start(end), F.expr("INTERVAL 1 HOUR"))
@@ -356,10 +358,11 @@ def backtest(answers: DataFrame, trips: DataFrame) -> DataFrame:
 def recommendation_backtest(spark: SparkSession, data_dir: str, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
     """Every stored request's answer checked against the trips that followed it."""
     reqs = matched_requests(tables.ride_requests(spark, data_dir), tables.neighborhoods(spark, data_dir))
-    trips = typed(spark, data_dir)
-    answers = answer_requests(trips, reqs, tables.route_responses(spark, data_dir), weeks)
-    with_horizon = answers.join(reqs.select("request_id", "horizon_minutes"), "request_id")
-    return backtest(with_horizon, trips)
+    cube = stored(cx.trip_cube(typed(spark, data_dir)), "trip-cube")
+    answers = answer_requests(None, reqs, tables.route_responses(spark, data_dir), weeks, cube=cube)
+    # The answers are stored, as three steps read them.
+    with_horizon = stored(answers.join(reqs.select("request_id", "horizon_minutes"), "request_id"), "answers")
+    return backtest(with_horizon, None, cube)
 
 
 def weightings(step: int = 10) -> list[tuple[int, int, int]]:

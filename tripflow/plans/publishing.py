@@ -13,7 +13,7 @@ from tripflow.operators import cohorts as co
 from tripflow.operators import scoring, travel
 from tripflow.plans.preparation import typed
 from tripflow.plans.recommendation import DEFAULT_AS_OF, answer_requests, matched_requests
-from tripflow.session import run_dir, shared_dir
+from tripflow.session import PARQUET_COMPRESSION, run_dir, shared_dir
 from tripflow.sources import catalog, files, tables
 
 log = logging.getLogger(__name__)
@@ -93,6 +93,7 @@ def publish_by_month(trips: DataFrame, path: str, max_records_per_file: int = 5_
     (
         ordered.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
+        .option("compression", PARQUET_COMPRESSION)
         .partitionBy("year", "month")
         .parquet(path)
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.session import PARQUET_COMPRESSION
+
 
 def ensure_database(spark: SparkSession, database: str, root: str) -> None:
     """Create the database if missing, with its tables under ``root``.
@@ -26,7 +28,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def save_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Create or replace a managed table: drop the old one, then write."""
     drop_table(spark, name)
-    df.write.mode("overwrite").saveAsTable(name)
+    df.write.mode("overwrite").option("compression", PARQUET_COMPRESSION).saveAsTable(name)
 
 
 def load_table(spark: SparkSession, name: str) -> DataFrame:

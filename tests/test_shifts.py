@@ -72,7 +72,9 @@ def test_next_trips(spark):
         expected[i] = (taxi, at, start, name, total)
     made = spark.createDataFrame(trips, "taxi_id string, ingest_seq long, name string, trip_start_timestamp timestamp_ntz, trip_total double")
     asked = spark.createDataFrame(requests, "request_id long, taxi_id string, requested_at timestamp_ntz")
-    assert {x[0]: tuple(x[1:]) for x in shifts.next_trips(asked, made).collect()} == expected
+    found = shifts.next_trips(asked, made)
+    assert {x[0]: tuple(x[1:]) for x in found.collect()} == expected
+    assert "hashpartitioning(taxi_id" not in found._jdf.queryExecution().toString()  # the ids are long
 
 
 def test_the_last_move_of_a_plan_is_the_best_one_of_its_hour(spark, sf0001):

@@ -60,16 +60,18 @@ def next_trips(requests: DataFrame, trips: DataFrame) -> DataFrame:
 
     Of trips with the same start the one with the smallest ingest_seq counts, then the smallest
     name. The last start of each of a taxi's days tells in which day the next trip lies, so a
-    request meets the starts of that day only, however long the taxi's history is.
+    request meets the starts of that day only, however long the taxi's history is. Digests of 16
+    bytes stand for the long taxi ids, as every trip is shuffled with one.
     """
+    taxi = F.unhex(F.md5("taxi_id")).alias("_taxi")
     start = F.col("trip_start_timestamp")
     trip = F.min_by(F.struct(F.col("name").alias("next_name"), F.col("trip_total").alias("next_total")), F.struct("ingest_seq", "name"))
-    starts = trips.where(start.isNotNull() & F.col("taxi_id").isNotNull()).groupBy("taxi_id", F.to_date(start).alias("day"), start.alias("next_start"))
+    starts = trips.where(start.isNotNull() & F.col("taxi_id").isNotNull()).groupBy(taxi, F.to_date(start).alias("day"), start.alias("next_start"))
     starts = stored(starts.agg(trip.alias("trip")), "taxi-starts")
-    days = starts.groupBy("taxi_id", "day").agg(F.max("next_start").alias("last")).groupBy("taxi_id").agg(F.collect_list("last").alias("lasts"))
-    asked = requests.select("request_id", "taxi_id", "requested_at").join(days, "taxi_id")
+    days = starts.groupBy("_taxi", "day").agg(F.max("next_start").alias("last")).groupBy("_taxi").agg(F.collect_list("last").alias("lasts"))
+    asked = requests.select("request_id", taxi, "requested_at").join(days, "_taxi")
     day = F.to_date(F.array_min(F.filter("lasts", lambda last: last >= F.col("requested_at"))))
-    met = asked.select("request_id", "taxi_id", "requested_at", day.alias("day")).join(starts, ["taxi_id", "day"]).where("next_start >= requested_at")
+    met = asked.select("request_id", "_taxi", "requested_at", day.alias("day")).join(starts, ["_taxi", "day"]).where("next_start >= requested_at")
     first = met.groupBy("request_id").agg(F.min_by(F.struct("next_start", "trip"), "next_start").alias("next"))
     return requests.join(first, "request_id", "left").select(*requests.columns, "next.next_start", "next.trip.next_name", "next.trip.next_total")
 
@@ -77,7 +79,7 @@ def next_trips(requests: DataFrame, trips: DataFrame) -> DataFrame:
 def request_follow_up(spark: SparkSession, data_dir: str, weeks: int = co.DEFAULT_WEEKS) -> DataFrame:
     """For every answered request, the taxi's next trip, and whether it began in the recommended zone within the horizon."""
     columns = ["taxi_id", "ingest_seq", "name", "trip_start_timestamp", "trip_total", "trip_seconds"]
-    trips = stored(typed(spark, data_dir).select(*columns), "followed-trips")
+    trips = stored(typed(spark, data_dir, whole=True).select(*columns), "followed-trips")
     requests = rec.matched_requests(tables.ride_requests(spark, data_dir), tables.neighborhoods(spark, data_dir))
     answers = rec.answer_requests(trips, requests, tables.route_responses(spark, data_dir), weeks)
     answers = answers.select("request_id", "taxi_id", "requested_at", F.col("name").alias("recommended"))

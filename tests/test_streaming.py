@@ -89,3 +89,16 @@ def test_stream_keeps_keys_and_not_rows_in_its_state(spark, sf0001, tmp_dir):
     later = {f"k{i}": 2 * 510 + 5000 - 510 - i for i in range(500, 510)}
     assert got == first | later
     assert sum(x.stat().st_size for x in Path(ck, "state").rglob("*") if x.is_file()) < 500_000  # the rows' texts take 1.3 MB
+
+
+def test_seen_keys_are_kept_off_the_heap(spark, sf0001, tmp_dir):
+    raw, zones = tables.raw_trips(spark, sf0001), tables.neighborhoods(spark, sf0001)
+    raw.write.parquet(f"{tmp_dir}/source")
+    before = dict(spark.conf.getAll)
+    stream = spark.readStream.schema(raw.schema).parquet(f"{tmp_dir}/source")
+    query = start_prepare_stream(stream, zones, f"{tmp_dir}/store", f"{tmp_dir}/ck", state_partitions=2)
+    assert dict(spark.conf.getAll) == before
+    query.awaitTermination()
+    (keys,) = [x for progress in query.recentProgress for x in progress["stateOperators"] if x["numRowsUpdated"]]
+    assert keys["numShufflePartitions"] == 2
+    assert keys["customMetrics"]["rocksdbPutCount"] >= keys["numRowsUpdated"]

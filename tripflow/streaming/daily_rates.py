@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions import time as tf
 from tripflow.operators import scoring
 from tripflow.sources import store as st
-from tripflow.streaming.prepare import stream_batch_id
+from tripflow.streaming.prepare import start_with, stream_batch_id
 
 RATE_COLUMNS = ["name", "trip_date", "n_trips", "total_paid", "total_seconds", "paid_per_minute", "rides_per_minute"]
 
@@ -62,16 +62,8 @@ def start_daily_rates_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
-    # The stream copies the session's settings when it starts.
-    conf = prepared.sparkSession.conf
-    before = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", before)
+    settings = {} if state_partitions is None else {"spark.sql.shuffle.partitions": str(int(state_partitions))}
+    return start_with(writer, prepared.sparkSession, settings)
 
 
 def latest_rates(spark: SparkSession, output: str) -> DataFrame:
